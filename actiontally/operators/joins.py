@@ -1,0 +1,25 @@
+"""Joins against lookup sides whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from actiontally.settings import broadcast_row_limit
+
+
+def small_enough(side: DataFrame) -> bool:
+    """Whether ``side`` may be broadcast: its exact row count is under the session limit.
+
+    The count runs a job over the (already aggregated) side; beyond the limit
+    the caller's join stays a shuffle join, which AQE can split when skewed.
+    """
+    limit = broadcast_row_limit(side.sparkSession)
+    return side.limit(limit + 1).count() <= limit
+
+
+def checked_join(big: DataFrame, side: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``side``, broadcasting ``side`` only when it is small enough."""
+    if small_enough(side):
+        side = F.broadcast(side)
+    return big.join(side, on, how)
