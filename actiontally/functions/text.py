@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 def simple_lower(text: Column) -> Column:
     """Lower-case letter by letter with Unicode simple case mapping.
 
-    Spark's ``lower`` applies the full mapping, which turns capital dotted I
-    (U+0130) into two code points; mapping it to ``i`` first keeps one letter
-    per letter. Every other letter maps the same way under both.
+    Spark's ``lower`` applies the full mapping: capital dotted I (U+0130)
+    becomes two code points, and capital sigma at the end of a word becomes
+    final sigma. Mapping those two letters first (to ``i`` and ``σ``) leaves
+    one simple lower-case letter per letter; every other letter maps the
+    same way under both.
     """
-    return F.lower(F.translate(text, "İ", "i"))
+    return F.lower(F.translate(text, "İΣ", "iσ"))
 
 
 def email_key(email: Column) -> Column:

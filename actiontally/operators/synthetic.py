@@ -27,10 +27,17 @@ def pool_email(draw_key: Column, domains: Column, user_index: Column) -> Column:
     return F.concat(letters, F.lit("@"), domain)
 
 
-def user_pool(spark: SparkSession, profile: str, users: int, draw_key: int, domains: Sequence[str]) -> DataFrame:
+def user_pool(
+    spark: SparkSession,
+    profile: str,
+    users: int,
+    draw_key: int,
+    domains: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
     """``(profile, user_index, email)`` for user indices 0 .. users-1."""
     key, doms = F.lit(draw_key).cast("long"), F.array(*[F.lit(d) for d in domains])
-    return spark.range(users).select(
+    return spark.range(0, users, 1, partitions).select(
         F.lit(profile).alias("profile"),
         F.col("id").alias("user_index"),
         pool_email(key, doms, F.col("id")).alias("email"),
@@ -46,6 +53,7 @@ def action_log(
     per_day: int,
     draw_key: int,
     domains: Sequence[str],
+    partitions: int | None = None,
 ) -> DataFrame:
     """``(profile, day, email, action, dt)``: exactly ``per_day`` rows on each of ``days`` days.
 
@@ -57,7 +65,7 @@ def action_log(
     day = F.date_add(F.lit(start_day), day_index.cast("int"))
     second = uniform_int(key, "second", SECONDS_PER_DAY, F.col("id"))
     action = uniform_choice(F.array(*[F.lit(a) for a in ACTIONS]), key, "action", F.col("id"))
-    return spark.range(days * per_day).select(
+    return spark.range(0, days * per_day, 1, partitions).select(
         F.lit(profile).alias("profile"),
         day.alias("day"),
         pool_email(key, doms, user).alias("email"),
