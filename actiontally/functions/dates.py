@@ -26,8 +26,13 @@ def parse_day(text: Column) -> Column:
 
 
 def file_day(path: Column) -> Column:
-    """The date in a ``.../DAY.csv`` file name (last path part, ``.csv`` removed)."""
-    return parse_day(F.regexp_extract(path, r"([^/]*)\.csv$", 1))
+    """The date in a ``.../DAY.csv`` file name (last path part, ``.csv`` removed).
+
+    Plain string functions, no regex extraction: this runs once per file in
+    the plans, but stays cheap where the optimizer moves it to every line.
+    """
+    name = F.substring_index(path, "/", -1)
+    return parse_day(F.when(name.endswith(".csv"), F.left(name, F.length(name) - 4)))
 
 
 def strict_time(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +10,24 @@ from actiontally.settings import broadcast_row_limit
 
 
 def small_enough(side: DataFrame) -> bool:
-    """Whether ``side`` may be broadcast: its exact row count is under the session limit.
+    """Whether ``side`` may be broadcast: its row count is at most the session limit.
 
-    The count runs a job over the (already aggregated) side; beyond the limit
-    the caller's join stays a shuffle join, which AQE can split when skewed.
+    The count runs a job over the (already aggregated) side and stops
+    counting past the limit.
     """
     limit = broadcast_row_limit(side.sparkSession)
     return side.limit(limit + 1).count() <= limit
 
 
 def checked_join(big: DataFrame, side: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join ``big`` with ``side``, broadcasting ``side`` only when it is small enough."""
+    """Join ``big`` with ``side``, broadcasting ``side`` only when it is small enough.
+
+    ``side`` is persisted before it is counted so the join reuses it instead
+    of computing it again (lost blocks are recomputed from lineage). Beyond
+    the limit the join stays a shuffle join, which adaptive execution can
+    split when a key is skewed.
+    """
+    side = side.persist(StorageLevel.MEMORY_AND_DISK)
     if small_enough(side):
         side = F.broadcast(side)
     return big.join(side, on, how)

@@ -25,23 +25,46 @@ def read_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_day(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``day`` parsed from each row's file name (for small inputs)."""
     return raw.withColumn("day", file_day(F.col("log_file")))
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per log_file: the file_id of its latest delivery.
+def deliveries(raw: DataFrame) -> DataFrame:
+    """One row per delivery: ``(log_file, file_id, landed_at, day)``.
 
-    Deliveries are first reduced to one row each with a hash aggregate that
-    combines map-side, so even a file holding a third of all rows sends one
-    row per task through the shuffle; the tie-break by ``(landed_at,
-    file_id)`` then runs over deliveries only.
+    A hash aggregate on ``(log_file, file_id)`` combines map-side, so even a
+    file holding a third of all rows sends one row per task through the
+    shuffle. The day is parsed here, once per delivery, not once per line.
     """
-    deliveries = lines.groupBy("log_file", "file_id").agg(F.max("landed_at").alias("landed_at"))
-    return deliveries.groupBy("log_file").agg(
-        F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+    return (
+        raw.groupBy("log_file", "file_id")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .withColumn("day", file_day(F.col("log_file")))
     )
 
 
+def latest_deliveries(
+    raw: DataFrame,
+    day_filter: Column | None = None,
+    delivery_filter: Column | None = None,
+) -> DataFrame:
+    """``(file_id, day)`` of each file's latest delivery, greatest ``(landed_at, file_id)``.
+
+    ``delivery_filter`` (on ``log_file, file_id, landed_at, day``) narrows
+    the deliveries before the latest is chosen, such as those landed by a
+    cut-off. ``day_filter`` (on ``day``) keeps or drops whole files after the
+    choice; there the optimizer cannot move it back onto every line.
+    """
+    found = deliveries(raw)
+    if delivery_filter is not None:
+        found = found.where(delivery_filter)
+    best = found.groupBy("log_file").agg(
+        F.max_by(F.struct("file_id", "day"), F.struct("landed_at", "file_id")).alias("best")
+    )
+    chosen = best.select("best.file_id", "best.day")
+    return chosen.where(day_filter) if day_filter is not None else chosen
+
+
 LINE_COLUMNS = ("log_file", "email", "action", "dt", "landed_at")
 
 
@@ -49,22 +72,26 @@ def effective_lines(
     raw: DataFrame,
     day_filter: Column | None = None,
     columns: Sequence[str] = LINE_COLUMNS,
+    delivery_filter: Column | None = None,
 ) -> DataFrame:
     """Effective lines of a raw action log: ``file_id, line_no, day`` and ``columns``.
 
-    ``day_filter`` (an expression on ``day``) is applied first: it keeps or
-    drops whole files, so the choice of latest delivery is unaffected, and
-    only the wanted days reach the shuffles. Loader copies are equal in every
-    column, so a ``distinct`` over the kept columns removes them; it runs as a
-    hash aggregate with map-side combining, and only ``columns`` are shuffled.
+    The latest deliveries (one row per file) are joined to the lines on
+    ``file_id``, broadcast when their checked size allows; this keeps only
+    effective deliveries, brings each line its day, and applies
+    ``day_filter`` before any shuffle of lines.
+
+    Loader copies are equal in every column, so a ``distinct`` over the kept
+    columns removes them. Lines are hash-partitioned by ``(file_id,
+    line_no)`` first: copies are rare, so combining before the shuffle would
+    save little, and the distinct then runs after the shuffle in parallel
+    with no second exchange. Only ``columns`` are shuffled, and the keys
+    spread evenly even when one file or one user holds much of the log.
     """
-    lines = with_day(raw)
-    if day_filter is not None:
-        lines = lines.where(day_filter)
-    latest = latest_deliveries(lines).select("file_id")
-    kept = checked_join(lines, latest, "file_id", "left_semi")
+    latest = latest_deliveries(raw, day_filter, delivery_filter)
+    kept = checked_join(raw, latest, "file_id")
     wanted = ["file_id", "line_no", "day"] + [c for c in columns if c not in ("file_id", "line_no", "day")]
-    return kept.select(*wanted).distinct()
+    return kept.select(*wanted).repartition("file_id", "line_no").distinct()
 
 
 def typed_lines(effective: DataFrame) -> DataFrame:

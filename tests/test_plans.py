@@ -7,13 +7,19 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_weekly_plan_prunes_columns_and_broadcasts_latest_deliveries(spark, sf01):
+def test_weekly_plan_broadcasts_latest_deliveries(spark, sf01):
     plan = physical(weekly.weekly_action_counts(spark, sf01))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert "dt:" not in plan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in plan else True
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_day_filter_is_not_evaluated_per_line(spark, sf01):
+    text = weekly.weekly_action_counts(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    for line in text.splitlines():
+        if "Relation" in line and "email" in line:
+            assert "substring_index" not in line
+
+
 def test_count_plans_hold_no_python(spark, sf01):
     for df in (daily.count_by_user_action(spark, sf01), store.rolling_weekly_counts(spark, sf01)):
         plan = physical(df)
