@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from actiontally.operators.counts import count_actions
 from actiontally.operators.store import merge_store
-from actiontally.sources.action_log import effective_lines, read_action_log
+from actiontally.sources.action_log import effective_lines, latest_deliveries, read_action_log
 from actiontally.sources.count_store import read_count_store, stored_daily_counts
 
 
@@ -38,8 +38,14 @@ def stored_daily(spark: SparkSession, tables_dir: str, day_filter: Column | None
 
 
 def merged_daily(spark: SparkSession, tables_dir: str, day_filter: Column | None = None) -> DataFrame:
-    """The daily store after the merge: raw-log days replace stored days."""
-    return merge_store(raw_daily(spark, tables_dir, day_filter), stored_daily(spark, tables_dir, day_filter))
+    """The daily store after the merge: raw-log days replace stored days.
+
+    The replaced days are those of the latest deliveries (each has lines),
+    read from the small delivery table rather than from the counts.
+    """
+    raw = read_action_log(spark, tables_dir)
+    days = latest_deliveries(raw, day_filter).select("day")
+    return merge_store(raw_daily(spark, tables_dir, day_filter), stored_daily(spark, tables_dir, day_filter), days)
 
 
 def window_filter(report_date, days: int = 7) -> Column:
