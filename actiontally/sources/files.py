@@ -22,17 +22,19 @@ from actiontally.functions.dates import file_day, format_day
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``frame``; leave all others.
+def write_partitions(frame: DataFrame, path: str, column: str | Sequence[str]) -> None:
+    """Replace the partitions (by ``column``, one name or several) present in ``frame``.
 
-    The rebalance hint lets adaptive execution cluster rows by partition value
-    while splitting an oversized date across several writers.
+    All other partitions are left as they are. The rebalance hint lets
+    adaptive execution cluster rows by partition value while splitting an
+    oversized partition across several writers.
     """
+    columns = [column] if isinstance(column, str) else list(column)
     (
-        frame.hint("rebalance", column)
+        frame.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
