@@ -78,3 +78,30 @@ def in_window(day: Column, report_date, days: int = 7) -> Column:
     """True for days from ``report_date - days`` to ``report_date - 1``."""
     end = as_date(report_date)
     return day.between(F.lit(end - _dt.timedelta(days=days)), F.lit(end - _dt.timedelta(days=1)))
+
+
+def day_spellings(day) -> list[str]:
+    """Every way a file name may write ``day``: month and day padded or not."""
+    d = as_date(day)
+    months = {f"{d.month:02d}", str(d.month)}
+    days = {f"{d.day:02d}", str(d.day)}
+    return sorted(f"{d.year:04d}-{m}-{dd}" for m in months for dd in days)
+
+
+def named_for(path: Column, days) -> Column:
+    """True for paths whose file name is one of ``days`` (``.../DAY.csv``).
+
+    Built from ``endswith`` predicates, which Parquet scans can push down,
+    so files of other days are skipped before any line is decoded.
+    """
+    cond = F.lit(False)
+    for day in days:
+        for text in day_spellings(day):
+            cond = cond | path.endswith(f"/{text}.csv") | (path == F.lit(f"{text}.csv"))
+    return cond
+
+
+def window_dates(report_date, days: int = 7) -> list[_dt.date]:
+    """The days T-days .. T-1 of a report window, oldest first."""
+    end = as_date(report_date)
+    return [end - _dt.timedelta(days=i) for i in range(days, 0, -1)]

@@ -49,7 +49,7 @@ def aggregate_day(spark: SparkSession, raw: DataFrame, day, store_dir: str) -> D
     line nothing is written, an earlier result stays, and the run is skipped.
     """
     d = as_date(day)
-    day_lines = effective_lines(raw, F.col("day") == F.lit(d), ("email", "action"))
+    day_lines = effective_lines(raw, columns=("email", "action"), days=[d])
     daily = count_actions(day_lines)
     if day_lines.isEmpty():
         return DayRun(d, "skipped", store_dir, spark.createDataFrame([], schemas.DAILY_COUNTS))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally import schemas
-from actiontally.functions.dates import file_day, strict_time
+from actiontally.functions.dates import file_day, named_for, strict_time
 from actiontally.operators.joins import checked_join
 from actiontally.sources.tables import read_table
 
@@ -73,13 +73,15 @@ def effective_lines(
     day_filter: Column | None = None,
     columns: Sequence[str] = LINE_COLUMNS,
     delivery_filter: Column | None = None,
+    days=None,
 ) -> DataFrame:
     """Effective lines of a raw action log: ``file_id, line_no, day`` and ``columns``.
 
     The latest deliveries (one row per file) are joined to the lines on
     ``file_id``, broadcast when their checked size allows; this keeps only
     effective deliveries, brings each line its day, and applies
-    ``day_filter`` before any shuffle of lines.
+    ``day_filter`` before any shuffle of lines. ``days`` (a list of dates)
+    also narrows the scan itself to files named for those days.
 
     Loader copies are equal in every column, so a ``distinct`` over the kept
     columns removes them. Lines are hash-partitioned by ``(file_id,
@@ -88,6 +90,11 @@ def effective_lines(
     with no second exchange. Only ``columns`` are shuffled, and the keys
     spread evenly even when one file or one user holds much of the log.
     """
+    if days is not None:
+        # Only files named for these days are read; the scan can skip the rest.
+        raw = raw.where(named_for(F.col("log_file"), days))
+        in_days = F.col("day").isin(list(days))
+        day_filter = in_days if day_filter is None else (day_filter & in_days)
     latest = latest_deliveries(raw, day_filter, delivery_filter)
     kept = checked_join(raw, latest, "file_id")
     wanted = ["file_id", "line_no", "day"] + [c for c in columns if c not in ("file_id", "line_no", "day")]

@@ -30,5 +30,7 @@ def events_as_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events_as_lines(read_table(spark, tables_dir, "events", schemas.EVENTS))
+def read_event_lines(spark: SparkSession, tables_dir: str, ts_filter=None) -> DataFrame:
+    """Events as lines; ``ts_filter`` applies to the raw ``ts`` so the scan can use it."""
+    events = read_table(spark, tables_dir, "events", schemas.EVENTS)
+    return events_as_lines(events.where(ts_filter) if ts_filter is not None else events)
