@@ -91,8 +91,9 @@ def day_spellings(day) -> list[str]:
 def named_for(path: Column, days) -> Column:
     """True for paths whose file name is one of ``days`` (``.../DAY.csv``).
 
-    Built from ``endswith`` predicates, which Parquet scans can push down,
-    so files of other days are skipped before any line is decoded.
+    Built from ``endswith`` predicates, which Parquet scans can push down:
+    where a row group holds lines of few files, its dictionary lets the scan
+    skip it whole.
     """
     cond = F.lit(False)
     for day in days:

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actiontally.functions.dates import named_for
 
 from actiontally.operators.counts import count_actions
 from actiontally.operators.store import merge_store
-from actiontally.sources.action_log import effective_lines, latest_deliveries, read_action_log
+from actiontally.sources.action_log import effective_lines, latest_deliveries, narrow_to_days, read_action_log
 from actiontally.sources.count_store import read_count_store, stored_daily_counts
 
 
@@ -39,7 +38,7 @@ def stored_daily(spark: SparkSession, tables_dir: str, day_filter: Column | None
     """Daily per-user counts stored by earlier runs (latest write of each file)."""
     store = read_count_store(spark, tables_dir)
     if days is not None:
-        store = store.where(named_for(F.col("count_file"), days))
+        store = narrow_to_days(store, "count_file", days)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
     daily = stored_daily_counts(store)
@@ -54,7 +53,7 @@ def merged_daily(spark: SparkSession, tables_dir: str, day_filter: Column | None
     """
     raw = read_action_log(spark, tables_dir)
     if days is not None:
-        raw = raw.where(named_for(F.col("log_file"), days))
+        raw = narrow_to_days(raw, "log_file", days)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
     replaced = latest_deliveries(raw, day_filter).select("day")

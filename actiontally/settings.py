@@ -16,6 +16,17 @@ BROADCAST_ROWS_KEY = "actiontally.broadcast.maxRows"
 BROADCAST_ROWS_DEFAULT = 2_000_000
 
 
+# Narrow scans by file-name predicates when a job reads at most this many
+# days (0: never). It pays where row groups hold lines of few files, so that
+# Parquet skips row groups; where one row group holds every file, evaluating
+# the predicates on each line costs more than the join that follows.
+NAME_FILTER_DAYS_KEY = "actiontally.scan.nameFilterDays"
+
+
+def name_filter_days(spark: SparkSession) -> int:
+    return int(spark.conf.get(NAME_FILTER_DAYS_KEY, "0"))
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_KEY, str(BROADCAST_ROWS_DEFAULT)))
 

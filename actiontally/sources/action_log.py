@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from actiontally import schemas
 from actiontally.functions.dates import file_day, named_for, strict_time
 from actiontally.operators.joins import checked_join
+from actiontally.settings import name_filter_days
 from actiontally.sources.tables import read_table
 
 
@@ -29,6 +30,19 @@ def with_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn("day", file_day(F.col("log_file")))
 
 
+def narrow_to_days(frame: DataFrame, path_column: str, days) -> DataFrame:
+    """Keep rows whose file is named for one of ``days``, as a filter the scan can use.
+
+    Applied only when the session allows it for this many days (see
+    ``actiontally.settings.name_filter_days``); the day filter on the
+    latest deliveries selects the same lines either way.
+    """
+    days = list(days)
+    if len(days) > name_filter_days(frame.sparkSession):
+        return frame
+    return frame.where(named_for(F.col(path_column), days))
+
+
 def deliveries(raw: DataFrame) -> DataFrame:
     """One row per delivery: ``(log_file, file_id, landed_at, day)``.
 
@@ -91,8 +105,7 @@ def effective_lines(
     spread evenly even when one file or one user holds much of the log.
     """
     if days is not None:
-        # Only files named for these days are read; the scan can skip the rest.
-        raw = raw.where(named_for(F.col("log_file"), days))
+        raw = narrow_to_days(raw, "log_file", days)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
     latest = latest_deliveries(raw, day_filter, delivery_filter)

@@ -31,3 +31,14 @@ def test_weekly_plan_reads_only_needed_columns(spark, sf01):
     text = df._jdf.queryExecution().sparkPlan().toString()
     for scan in [line for line in text.splitlines() if "FileScan parquet" in line]:
         assert "dt#" not in scan
+
+
+def test_file_name_filter_reaches_the_scan_when_enabled(spark, sf01):
+    from actiontally.settings import NAME_FILTER_DAYS_KEY
+
+    spark.conf.set(NAME_FILTER_DAYS_KEY, "7")
+    try:
+        plan = physical(weekly.weekly_action_counts(spark, sf01))
+    finally:
+        spark.conf.unset(NAME_FILTER_DAYS_KEY)
+    assert "StringEndsWith" in plan or "EndsWith" in plan
