@@ -54,3 +54,11 @@ def sum_counters(frame: DataFrame, keys: Sequence[str], counters: Sequence[str]
     return frame.groupBy(*keys).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counters]
     )
+
+
+def union_by_name(frames: Sequence[DataFrame], counters: Sequence[str] = COUNTERS) -> DataFrame:
+    """Append daily frames by column name; a counter a frame lacks counts as zero."""
+    from functools import reduce
+
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return complete_counters(combined, counters).na.fill(0, subset=list(counters))

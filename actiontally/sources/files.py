@@ -116,30 +116,43 @@ def export_counts_csv(frame: DataFrame, out_dir: str, date_column: str) -> list[
     return write_dated_csv(frame, out_dir, date_column, schemas.COUNTS_CSV.names, header=True, sort_by=["email"])
 
 
-def read_dated_counts_csv(spark: SparkSession, folder: str, date_column: str = "day") -> DataFrame:
-    """Read dated count files back; a header that does not match the schema fails."""
+def read_dated_counts_csv(spark: SparkSession, folder: str, date_column: str = "day", days=None) -> DataFrame:
+    """Read dated count files back (only ``days`` when given); a header that does not match fails."""
     return (
         spark.read.schema(schemas.COUNTS_CSV)
         .option("header", True)
         .option("enforceSchema", False)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", dated_glob(days))
         .csv(folder)
         .withColumn(date_column, file_day(F.col("_metadata.file_name")))
     )
 
 
-def read_raw_log_csv(spark: SparkSession, folder: str) -> DataFrame:
+def dated_glob(days=None) -> str:
+    """A file-name glob for ``yyyy-M-d.csv`` files of ``days`` (any padding), or all of them."""
+    if days is None:
+        return "*.csv"
+    from actiontally.functions.dates import day_spellings
+
+    names = sorted({name for d in days for name in day_spellings(d)})
+    if not names:
+        return "{}"
+    return "{" + ",".join(names) + "}.csv"
+
+
+def read_raw_log_csv(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """Headerless raw log files ``yyyy-MM-dd.csv``: email, action, dt, plus ``day`` from the name.
 
-    A bad ``dt`` reads as null and the line still counts; a folder without
-    matching files gives no rows.
+    With ``days``, only files named for those days are listed and read;
+    absent days are simply skipped. A bad ``dt`` reads as null and the line
+    still counts; a folder without matching files gives no rows.
     """
     return (
         spark.read.schema(schemas.RAW_LOG_CSV)
         .option("header", False)
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", TIME_FORMAT)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", dated_glob(days))
         .csv(folder)
         .withColumn("day", file_day(F.col("_metadata.file_name")))
     )

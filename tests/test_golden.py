@@ -128,3 +128,24 @@ def test_coverage_of_a_partial_window(spark, daily):
 
 def test_empty_window_gives_no_rows(daily):
     assert window_report(daily, "2024-09-01").count() == 0
+
+
+def test_reading_chosen_days_skips_absent_files(spark, log_dir):
+    days = [dt.date(2024, 9, 10) + dt.timedelta(days=i) for i in range(7)]
+    got = read_raw_log_csv(spark, log_dir, days)
+    assert {r["day"] for r in got.select("day").distinct().collect()} == {
+        dt.date(2024, 9, 10), dt.date(2024, 9, 13), dt.date(2024, 9, 16)
+    }
+    assert got.count() == 7 + 7 + 1
+
+
+def test_union_by_name_fills_missing_counters(spark):
+    from actiontally.operators.counts import complete_counters, union_by_name
+
+    # Made-up daily rows: one frame lacks two counters and orders columns differently.
+    a = spark.createDataFrame([("x", 1, 2, 3, 4)], "email string, create_count bigint, read_count bigint, update_count bigint, delete_count bigint")
+    b = spark.createDataFrame([(5, "y")], "read_count bigint, email string")
+    got = {tuple(r) for r in union_by_name([a, b]).select("email", *COUNTERS).collect()}
+    assert got == {("x", 1, 2, 3, 4), ("y", 0, 5, 0, 0)}
+    only = complete_counters(spark.createDataFrame([("z",)], "email string"))
+    assert [tuple(r) for r in only.select("email", *COUNTERS).collect()] == [("z", 0, 0, 0, 0)]
