@@ -149,3 +149,21 @@ def test_union_by_name_fills_missing_counters(spark):
     assert got == {("x", 1, 2, 3, 4), ("y", 0, 5, 0, 0)}
     only = complete_counters(spark.createDataFrame([("z",)], "email string"))
     assert [tuple(r) for r in only.select("email", *COUNTERS).collect()] == [("z", 0, 0, 0, 0)]
+
+
+def test_csv_folder_jobs_end_to_end(spark, log_dir, tmp_path):
+    from actiontally.plans.csv_folders import aggregate_day_csv, weekly_report_csv
+
+    intermediate, output = str(tmp_path / "intermediate"), str(tmp_path / "output")
+    statuses = {}
+    for i in range(9):
+        day = dt.date(2024, 9, 9) + dt.timedelta(days=i)
+        statuses[day.isoformat()] = aggregate_day_csv(spark, log_dir, intermediate, day).status
+    assert statuses["2024-09-12"] == "skipped" and statuses["2024-09-11"] == "skipped"
+    assert statuses["2024-09-10"] == "written"
+    run = weekly_report_csv(spark, intermediate, output, "2024-09-17")
+    assert [d.isoformat() for d in run.found_days] == ["2024-09-16", "2024-09-13", "2024-09-10"]
+    assert [d.isoformat() for d in run.missing_days] == ["2024-09-15", "2024-09-14", "2024-09-12", "2024-09-11"]
+    with open(os.path.join(output, "2024-09-17.csv")) as fh:
+        assert list(csv.reader(fh)) == EXPECTED_REPORT_CSV
+    assert weekly_report_csv(spark, intermediate, output, "2024-09-01").status == "skipped"
