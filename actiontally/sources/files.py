@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actiontally import schemas
-from actiontally.functions.dates import file_day, format_day
+from actiontally.functions.dates import day_spellings, file_day, format_day
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -132,8 +132,6 @@ def dated_glob(days=None) -> str:
     """A file-name glob for ``yyyy-M-d.csv`` files of ``days`` (any padding), or all of them."""
     if days is None:
         return "*.csv"
-    from actiontally.functions.dates import day_spellings
-
     names = sorted({name for d in days for name in day_spellings(d)})
     if not names:
         return "{}"
