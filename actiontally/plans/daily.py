@@ -16,7 +16,7 @@ from actiontally.operators.counts import (
 )
 from actiontally.plans.inputs import lines
 from actiontally.settings import run_dir
-from actiontally.sources.action_log import effective_lines, landed_by, read_action_log, typed_lines
+from actiontally.sources.action_log import effective_lines, has_lines, landed_by, read_action_log, typed_lines
 from actiontally.sources.files import read_partitioned, write_partitions
 from actiontally.sources.tables import read_table
 
@@ -49,9 +49,8 @@ def aggregate_day(spark: SparkSession, raw: DataFrame, day, store_dir: str) -> D
     line nothing is written, an earlier result stays, and the run is skipped.
     """
     d = as_date(day)
-    day_lines = effective_lines(raw, columns=("email", "action"), days=[d])
-    daily = count_actions(day_lines)
-    if day_lines.isEmpty():
+    daily = count_actions(effective_lines(raw, columns=("email", "action"), days=[d]))
+    if not has_lines(raw, [d]):
         return DayRun(d, "skipped", store_dir, spark.createDataFrame([], schemas.DAILY_COUNTS))
     write_partitions(daily, store_dir, "day")
     rows = read_partitioned(spark, store_dir, schemas.DAILY_COUNTS).where(F.col("day") == F.lit(d))

@@ -79,6 +79,18 @@ def latest_deliveries(
     return chosen.where(day_filter) if day_filter is not None else chosen
 
 
+def has_lines(raw: DataFrame, days) -> bool:
+    """Whether any of ``days`` has an effective line.
+
+    Every latest delivery has lines (deliveries are found among the lines),
+    so this asks the small delivery table; after ``effective_lines`` for the
+    same days it reads that table from the cache.
+    """
+    days = list(days)
+    narrowed = narrow_to_days(raw, "log_file", days)
+    return not latest_deliveries(narrowed, F.col("day").isin(days)).isEmpty()
+
+
 LINE_COLUMNS = ("log_file", "email", "action", "dt", "landed_at")
 
 
