@@ -139,3 +139,31 @@ def ingest_action_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     typed = typed_lines(effective_lines(read_action_log(spark, tables_dir)))
     write_partitions(typed, out, "day")
     return read_partitioned(spark, out, schemas.INGESTED_LOG)
+
+
+def read_line_table(spark: SparkSession, log_table_dir: str) -> DataFrame:
+    """The typed line table written by ``ingest_action_log`` (or kept by the stream)."""
+    return spark.read.schema(schemas.INGESTED_LOG).parquet(log_table_dir).select(*schemas.INGESTED_LOG.names)
+
+
+def counts_from_line_table(spark: SparkSession, log_table_dir: str, days=None) -> DataFrame:
+    """Daily per-user counts from the line table, reading only ``days`` partitions when given.
+
+    Lines there are already effective (latest deliveries, copies removed), so
+    counting needs no line shuffle: one aggregation, combined map-side.
+    """
+    lines = read_line_table(spark, log_table_dir)
+    if days is not None:
+        lines = lines.where(F.col("day").isin([as_date(d) for d in days]))
+    return count_actions(lines)
+
+
+def aggregate_day_from_line_table(spark: SparkSession, log_table_dir: str, day, store_dir: str) -> DayRun:
+    """The scheduled day job over the line table: count partition D, replace store partition D."""
+    d = as_date(day)
+    daily = counts_from_line_table(spark, log_table_dir, [d])
+    if daily.isEmpty():
+        return DayRun(d, "skipped", store_dir, spark.createDataFrame([], schemas.DAILY_COUNTS))
+    write_partitions(daily, store_dir, "day")
+    rows = read_partitioned(spark, store_dir, schemas.DAILY_COUNTS).where(F.col("day") == F.lit(d))
+    return DayRun(d, "written", store_dir, rows)

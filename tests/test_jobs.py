@@ -113,3 +113,29 @@ def test_file_name_filter_changes_no_result(spark, odd):
         assert differences(bag(weekly.weekly_counts_from_store(spark, odd)), plain_store) == ""
     finally:
         spark.conf.unset(NAME_FILTER_DAYS_KEY)
+
+
+def test_counts_from_the_line_table(spark, odd, scratch):
+    from actiontally.functions.dates import window_dates
+    from actiontally.operators.rollup import window_report
+    from actiontally.plans.weekly import weekly_action_counts
+
+    table = os.path.join(scratch, "lines")
+    daily.ingest_action_log(spark, odd, table)
+    from_table = bag(daily.counts_from_line_table(spark, table))
+    assert differences(from_table, bag(daily.daily_action_counts(spark, odd))) == ""
+    week = window_report(daily.counts_from_line_table(spark, table, window_dates("2025-03-03")), "2025-03-03")
+    assert differences(bag(week), bag(weekly_action_counts(spark, odd))) == ""
+    store_dir = os.path.join(scratch, "store")
+    run = daily.aggregate_day_from_line_table(spark, table, "2025-02-10", store_dir)
+    assert run.status == "written"
+    assert differences(bag(run.rows), bag(daily.aggregate_day_job(spark, odd, "2025-02-10"))) == ""
+    assert daily.aggregate_day_from_line_table(spark, table, "2025-01-01", store_dir).status == "skipped"
+
+
+def test_line_table_scan_prunes_partitions(spark, odd, scratch):
+    table = os.path.join(scratch, "lines")
+    daily.ingest_action_log(spark, odd, table)
+    plan = daily.counts_from_line_table(spark, table, ["2025-02-10"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "Exchange hashpartitioning(day" in plan
+    assert plan.count("Exchange") == 1
