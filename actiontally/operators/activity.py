@@ -8,6 +8,7 @@ holds a large share of all lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +74,55 @@ def top_per_group(frame: DataFrame, group: str, score: str, tie: str, k: int) ->
 
 
 def nearest_rank_percentiles(totals: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank percentiles per group: smallest t with at least q of rows <= t.
-
-    Rows are first reduced to a histogram of distinct values per group; the
-    running count then walks only the distinct values, so a group holding
-    millions of users needs no single-task sort of all of them.
+    """Exact nearest-rank percentiles per group: the k-th smallest value, k = ceil(q * n).
+
+    Values are non-negative counts. Ranking every distinct value of a group
+    in one task would not scale, so values are first reduced to a histogram,
+    the histogram to about 64 buckets of doubling width per group
+    (``floor(log2(value + 1))``), and exact running counts over those
+    buckets find the bucket holding each percentile and the count below it.
+    Only the distinct values inside that bucket are then ranked; a bucket
+    spans at most about as many values as the percentile itself.
     """
+    names = list(quantiles)
     hist = totals.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = Window.partitionBy(group)
-    walked = hist.withColumn("cum", F.sum("n").over(order)).withColumn("users", F.sum("n").over(every))
-    aggs = [F.first("users").cast("long").alias("users")]
-    for name, q in quantiles.items():
-        # cum >= q * users, in integers: q is given in hundredths.
-        hundredths = int(round(q * 100))
-        aggs.append(F.min(F.when(F.col("cum") * 100 >= F.col("users") * hundredths, F.col(value))).alias(name))
-    aggs.append(F.max(value).alias("max_" + value))
-    return walked.groupBy(group).agg(*aggs)
+    hist = hist.withColumn("bucket", F.floor(F.log2(F.col(value) + 1)).cast("int"))
+    # One row per group and distinct value, read by both steps below: computed once.
+    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    hist.count()
+    coarse = hist.groupBy(group, "bucket").agg(
+        F.sum("n").alias("in_bucket"), F.max(value).alias("bucket_max")
+    )
+    running = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coarse = (
+        coarse.withColumn("upto", F.sum("in_bucket").over(running))
+        .withColumn("users", F.sum("in_bucket").over(Window.partitionBy(group)))
+        .withColumn("max_" + value, F.max("bucket_max").over(Window.partitionBy(group)))
+    )
+    # k = ceil(q * users) in integers: q is given in hundredths.
+    wanted = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("q"),
+                    F.expr(f"cast((users * {int(round(quantiles[name] * 100))} + 99) div 100 as bigint)").alias("k"),
+                )
+                for name in names
+            ]
+        )
+    )
+    targets = (
+        coarse.select(group, "bucket", "in_bucket", "upto", wanted.alias("t"))
+        .select(group, "bucket", "t.q", "t.k", (F.col("upto") - F.col("in_bucket")).alias("below"), "upto")
+        .where((F.col("below") < F.col("k")) & (F.col("upto") >= F.col("k")))
+        .drop("upto")
+    )
+    # One row per group and percentile: broadcast onto the histogram.
+    inside = hist.join(F.broadcast(targets), [group, "bucket"])
+    order = Window.partitionBy(group, "q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("cum", F.col("below") + F.sum("n").over(order))
+    picked = ranked.groupBy(group).agg(
+        *[F.min(F.when((F.col("q") == name) & (F.col("cum") >= F.col("k")), F.col(value))).alias(name) for name in names]
+    )
+    summary = coarse.select(group, "users", "max_" + value).distinct()
+    return summary.join(picked, group).select(group, "users", *names, "max_" + value)
