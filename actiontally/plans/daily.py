@@ -45,12 +45,13 @@ class DayRun:
 def aggregate_day(spark: SparkSession, raw: DataFrame, day, store_dir: str) -> DayRun:
     """Count log day ``day`` and replace partition ``day`` of the store at ``store_dir``.
 
-    Only files named for the day are read. When the day has no effective
-    line nothing is written, an earlier result stays, and the run is skipped.
+    Only files named for the day are read: file-name predicates reach the
+    scan. When the day has no effective line nothing is written, an earlier
+    result stays, and the run is skipped.
     """
     d = as_date(day)
-    daily = count_actions(effective_lines(raw, columns=("email", "action"), days=[d]))
-    if not has_lines(raw, [d]):
+    daily = count_actions(effective_lines(raw, columns=("email", "action"), days=[d], narrow_scan=True))
+    if not has_lines(raw, [d], narrow_scan=True):
         return DayRun(d, "skipped", store_dir, spark.createDataFrame([], schemas.DAILY_COUNTS))
     write_partitions(daily, store_dir, "day")
     rows = read_partitioned(spark, store_dir, schemas.DAILY_COUNTS).where(F.col("day") == F.lit(d))

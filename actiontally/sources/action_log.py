@@ -32,15 +32,15 @@ def with_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn("day", file_day(F.col("log_file")))
 
 
-def narrow_to_days(frame: DataFrame, path_column: str, days) -> DataFrame:
+def narrow_to_days(frame: DataFrame, path_column: str, days, always: bool = False) -> DataFrame:
     """Keep rows whose file is named for one of ``days``, as a filter the scan can use.
 
-    Applied only when the session allows it for this many days (see
-    ``actiontally.settings.name_filter_days``); the day filter on the
-    latest deliveries selects the same lines either way.
+    Applied when ``always`` is set or the session allows it for this many
+    days (see ``actiontally.settings.name_filter_days``); the day filter on
+    the latest deliveries selects the same lines either way.
     """
     days = list(days)
-    if len(days) > name_filter_days(frame.sparkSession):
+    if not always and len(days) > name_filter_days(frame.sparkSession):
         return frame
     return frame.where(named_for(F.col(path_column), days))
 
@@ -81,7 +81,7 @@ def latest_deliveries(
     return chosen.where(day_filter) if day_filter is not None else chosen
 
 
-def has_lines(raw: DataFrame, days) -> bool:
+def has_lines(raw: DataFrame, days, narrow_scan: bool = False) -> bool:
     """Whether any of ``days`` has an effective line.
 
     Every latest delivery has lines (deliveries are found among the lines),
@@ -89,7 +89,7 @@ def has_lines(raw: DataFrame, days) -> bool:
     same days it reads that table from the cache.
     """
     days = list(days)
-    narrowed = narrow_to_days(raw, "log_file", days)
+    narrowed = narrow_to_days(raw, "log_file", days, always=narrow_scan)
     return not latest_deliveries(narrowed, F.col("day").isin(days)).isEmpty()
 
 
@@ -141,6 +141,7 @@ def effective_lines(
     columns: Sequence[str] = LINE_COLUMNS,
     delivery_filter: Column | None = None,
     days=None,
+    narrow_scan: bool = False,
 ) -> DataFrame:
     """Effective lines of a raw action log: ``file_id, line_no, day`` and ``columns``.
 
@@ -148,7 +149,8 @@ def effective_lines(
     ``file_id``, broadcast when their checked size allows; this keeps only
     effective deliveries, brings each line its day, and applies
     ``day_filter`` before any shuffle of lines. ``days`` (a list of dates)
-    also narrows the scan itself to files named for those days.
+    also narrows the scan to files named for those days when
+    ``narrow_scan`` is set or the session allows it.
 
     Loader copies of a line are removed without shuffling lines when the
     input is read from files and the repeated keys are few enough to
@@ -160,7 +162,7 @@ def effective_lines(
     are shuffled.
     """
     if days is not None:
-        raw = narrow_to_days(raw, "log_file", days)
+        raw = narrow_to_days(raw, "log_file", days, always=narrow_scan)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
     latest = latest_deliveries(raw, day_filter, delivery_filter)

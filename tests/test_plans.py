@@ -42,3 +42,13 @@ def test_file_name_filter_reaches_the_scan_when_enabled(spark, sf01):
     finally:
         spark.conf.unset(NAME_FILTER_DAYS_KEY)
     assert "StringEndsWith" in plan or "EndsWith" in plan
+
+
+def test_day_job_reads_only_its_files(spark, sf01):
+    from actiontally.operators.counts import count_actions
+    from actiontally.sources.action_log import effective_lines, read_action_log
+
+    raw = read_action_log(spark, sf01)
+    day_counts = count_actions(effective_lines(raw, columns=("email", "action"), days=["2025-02-10"], narrow_scan=True))
+    scans = [line for line in physical(day_counts).splitlines() if "FileScan parquet" in line or "PushedFilters" in line]
+    assert scans and all("EndsWith" in line for line in scans if "PushedFilters" in line)
