@@ -25,8 +25,8 @@ def in_block_pairs(members: DataFrame, group: list[str], item: str, block_rows:
 
     A group of up to ``block_rows`` members is one part. A larger one is cut
     into blocks by the hash of ``item``, and a part is made for each two
-    blocks. Groups of one member are left out. Adds ``part_a`` and ``part_b``;
-    a part is identified by ``group`` and these two.
+    blocks. Groups of one member are left out. Adds ``part_a`` and ``part_b``,
+    which with ``group`` identify a part, and ``block``, the member's own.
     """
     sizes = (
         members.groupBy(*group)
@@ -35,14 +35,14 @@ def in_block_pairs(members: DataFrame, group: list[str], item: str, block_rows:
         .withColumn("_blocks", F.ceil(F.col("_members") / block_rows).cast("int"))
         .drop("_members")
     )
-    own = F.pmod(F.xxhash64(F.col(item), F.lit("block")), F.col("_blocks")).cast("int")
+    own = F.pmod(F.xxhash64(F.col(item), F.lit("deal")), F.col("_blocks")).cast("int")
     return (
         members.join(sizes, group)
-        .withColumn("_own", own)
+        .withColumn("block", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumn("part_a", F.least("_own", "_other"))
-        .withColumn("part_b", F.greatest("_own", "_other"))
-        .drop("_blocks", "_own", "_other")
+        .withColumn("part_a", F.least("block", "_other"))
+        .withColumn("part_b", F.greatest("block", "_other"))
+        .drop("_blocks", "_other")
     )
 
 

@@ -38,8 +38,11 @@ WINDOW = 400
 GRAM = 128
 # Bytes hashed at a time; longer documents are cut into overlapping pieces.
 PIECE = 1 << 17
-# Dictionary phrases that one task compares at a time.
+# Dictionary phrases that one task compares at a time. One trigger's phrases
+# stay together up to the second number, which takes about 100 MB of a task's
+# memory; beyond it they are split, and their windows compared across tasks.
 PHRASES_TOGETHER = 2_000
+TRIGGER_PHRASES = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -172,9 +175,7 @@ def order_suffixes(window: int):
     return run
 
 
-def repeated_starts(
-    docs: DataFrame, window: int = WINDOW, gram: int = GRAM, together: int = PHRASES_TOGETHER
-) -> DataFrame:
+def repeated_starts(docs: DataFrame, window: int, gram: int, together: int, of_trigger: int) -> DataFrame:
     """Runs ``(doc, twin, first, last)`` of window starts whose window occurs again.
 
     ``docs`` has the text as ``data``, and ``doc`` and ``twin`` that together
@@ -211,9 +212,9 @@ def repeated_starts(
             "twin",
             "e.start",
             "e.copies",
-            (F.col("e.variants") > together).alias("split"),
+            (F.col("e.variants") > of_trigger).alias("split"),
             F.pmod(
-                F.xxhash64("e.trigger", F.pmod("e.content", F.ceil(F.col("e.variants") / together))), F.lit(parts)
+                F.xxhash64("e.trigger", F.pmod("e.content", F.ceil(F.col("e.variants") / of_trigger))), F.lit(parts)
             ).alias("part"),
             F.substring("data", F.col("e.start") + 1, F.col("e.windows") + (window - 1)).alias("data"),
         )
@@ -234,7 +235,11 @@ def repeated_starts(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW, gram: int = GRAM, together: int = PHRASES_TOGETHER
+    docs: DataFrame,
+    window: int = WINDOW,
+    gram: int = GRAM,
+    together: int = PHRASES_TOGETHER,
+    of_trigger: int = TRIGGER_PHRASES,
 ) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes that any repeated ``window`` covers.
 
@@ -251,7 +256,7 @@ def remove_repeated_passages(
         F.xxhash64(text).alias("twin"),
         text.cast("binary").alias("data"),
     )
-    runs = repeated_starts(named.drop("doc_id"), window, gram, together)
+    runs = repeated_starts(named.drop("doc_id"), window, gram, together, of_trigger)
     by_doc = runs.groupBy("doc", "twin").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches):

@@ -44,7 +44,7 @@ def test_equals_brute_force(spark, monkeypatch, together, piece):
     monkeypatch.setattr(repeated_passages, "PIECE", piece)
     texts = made_texts(random.Random(together))
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], SCHEMA + ", start int")
-    found = {r.doc_id: r for r in remove_repeated_passages(docs, window=40, gram=12, together=together).collect()}
+    found = {r.doc_id: r for r in remove_repeated_passages(docs, window=40, gram=12, together=together, of_trigger=together).collect()}
     expected = plain_removal(texts, 40)
     assert len(found) == len(texts)
     assert {i: (bytes(r.kept), len(r.spans)) for i, r in found.items()} == dict(enumerate(expected))
