@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -100,19 +101,48 @@ def _find(batches):
         yield pd.DataFrame(out, columns=["doc_id", "doc", "twin", "found", "near"], dtype=object)
 
 
-def _occurrences(sieve: bytes):
-    """Where the terms stand whose place in the sieve is set."""
+def _sieve(terms: DataFrame) -> bytes:
+    """A table of ``SIEVE_BITS`` bits, however many terms there are, in which each term's place is set."""
 
+    def places(batches):
+        bits = np.zeros(SIEVE_BITS // 8, np.uint8)
+        for batch in batches:
+            for place in map(_sieve_place, batch["term"]):
+                bits[place >> 3] |= 1 << (place & 7)
+        yield pd.DataFrame({"byte": (used := np.flatnonzero(bits)), "bits": bits[used]})
+
+    sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for r in terms.mapInPandas(places, "byte int, bits int").groupBy("byte").agg(F.bit_or("bits")).toLocalIterator():
+        sieve[r[0]] = r[1]
+    return sieve.tobytes()
+
+
+def _sifted(terms: list[str], sieve: bytes) -> set[str]:
+    """The terms whose place in the sieve is set: all that are wanted, and a few others."""
+    return {t for t in set(terms) if sieve[(p := _sieve_place(t)) >> 3] >> (p & 7) & 1}
+
+
+def _count_uses(sieve: bytes):
+    def run(batches):
+        for batch in batches:
+            uses: Counter[str] = Counter()
+            for text in batch["text"]:
+                terms = _TERM.findall(text.lower())
+                if wanted := _sifted(terms, sieve):
+                    uses.update(t for t in terms if t in wanted)
+            yield pd.DataFrame({"term": list(uses), "uses": list(uses.values())})
+
+    return run
+
+
+def _find_places(sieve: bytes):
     def run(batches):
-        bits = np.frombuffer(sieve, np.uint8)
         for batch in batches:
             out = []
             for doc, twin, text in zip(batch["doc"], batch["twin"], batch["text"]):
-                lower = text.lower()
-                terms = {t for t in set(_TERM.findall(lower)) if bits[(p := _sieve_place(t)) >> 3] >> (p & 7) & 1}
-                if terms:
-                    # Lower-casing can change a text's length, so offsets are taken from the original.
-                    out += [(doc, twin, t, *m.span()) for m in _TERM.finditer(text) if (t := m[0].lower()) in terms]
+                # Lower-casing can change a text's length, so offsets are taken from the original.
+                if wanted := _sifted(_TERM.findall(text.lower()), sieve):
+                    out += [(doc, twin, t, *m.span()) for m in _TERM.finditer(text) if (t := m[0].lower()) in wanted]
             yield pd.DataFrame(out, columns=["doc", "twin", "term", "start", "end"])
 
     return run
@@ -145,30 +175,19 @@ def find_disclosures(
         .agg(F.count(F.lit(1)).alias("surroundings"), F.sum("together").alias("together"))
         .where(F.col("surroundings") >= MIN_SURROUNDINGS)
     )
-    together = stored(pairs.groupBy("term").agg(F.max("together").alias("together")), "disclosing-terms")
-
-    def sift(batches):
-        bits = np.zeros(SIEVE_BITS // 8, np.uint8)
-        for batch in batches:
-            for place in map(_sieve_place, batch["term"]):
-                bits[place >> 3] |= 1 << (place & 7)
-        yield pd.DataFrame({"byte": (used := np.flatnonzero(bits)), "bits": bits[used]})
-
-    # However many terms there are, the sieve has SIEVE_BITS bits.
-    sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
-    for r in together.mapInPandas(sift, "byte int, bits int").groupBy("byte").agg(F.bit_or("bits")).toLocalIterator():
-        sieve[r[0]] = r[1]
-    places = stored(
-        named.drop("doc_id").mapInPandas(_occurrences(sieve.tobytes()), "doc long, twin long, term string, start int, end int"),
-        "term-places",
-    )
+    together = stored(pairs.groupBy("term").agg(F.max("together").alias("together")), "terms-near-data")
+    uses = named.select("text").mapInPandas(_count_uses(_sieve(together)), "term string, uses long")
     share = F.col("together") / F.greatest("uses", "together")
-    disclosing = (
-        places.groupBy("term")
-        .agg(F.count(F.lit(1)).alias("uses"))
+    disclosing = stored(
+        uses.groupBy("term")
+        .agg(F.sum("uses").alias("uses"))
         .join(together, "term")
         .where(share >= generalise_from)
-        .select("term", F.when(share >= remove_from, "remove").otherwise("general").alias("kind"))
+        .select("term", F.when(share >= remove_from, "remove").otherwise("general").alias("kind")),
+        "disclosing-terms",
+    )
+    places = named.drop("doc_id").mapInPandas(
+        _find_places(_sieve(disclosing)), "doc long, twin long, term string, start int, end int"
     )
     by_doc = (
         places.join(disclosing, "term").groupBy("doc", "twin").agg(F.collect_set(F.struct("kind", "start", "end")).alias("terms"))
