@@ -130,7 +130,7 @@ def _count_uses(sieve: bytes):
                 terms = _TERM.findall(text.lower())
                 if wanted := _sifted(terms, sieve):
                     uses.update(t for t in terms if t in wanted)
-            yield pd.DataFrame({"term": list(uses), "uses": list(uses.values())})
+            yield pd.DataFrame(list(uses.items()), columns=["term", "uses"])
 
     return run
 
