@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date as typed: four-digit year, month and day of one or two digits.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # An event time in the exact form the collectors write.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_day(text: Column) -> Column:
@@ -70,8 +70,9 @@ def as_timestamp(value) -> _dt.datetime:
     return _dt.datetime.strptime(str(value), "%Y-%m-%d %H:%M:%S")
 
 
-def date_lit(value) -> Column:
-    return F.lit(as_date(value))
+def ntz_lit(value: _dt.datetime) -> Column:
+    """A time without a zone; a plain literal would be read in the session's zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def in_window(day: Column, report_date, days: int = 7) -> Column:

@@ -8,19 +8,14 @@ holds a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actiontally.schemas import ACTIONS
 
 
-def user_days(lines: DataFrame, with_counted: bool = False) -> DataFrame:
-    """``(email, day, lines)`` for non-null emails; optionally the counted-action total."""
-    aggs = [F.count(F.lit(1)).alias("lines")]
-    if with_counted:
-        aggs.append(F.count_if(F.col("action").isin(list(ACTIONS))).alias("counted"))
-    return lines.where(F.col("email").isNotNull()).groupBy("email", "day").agg(*aggs)
+def user_days(lines: DataFrame) -> DataFrame:
+    """``(email, day, lines)`` for non-null emails."""
+    return lines.where(F.col("email").isNotNull()).groupBy("email", "day").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def windowed_users(days: DataFrame, window: int = 7) -> DataFrame:
@@ -87,9 +82,6 @@ def nearest_rank_percentiles(totals: DataFrame, group: str, value: str, quantile
     names = list(quantiles)
     hist = totals.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
     hist = hist.withColumn("bucket", F.floor(F.log2(F.col(value) + 1)).cast("int"))
-    # One row per group and distinct value, read by both steps below: computed once.
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-    hist.count()
     coarse = hist.groupBy(group, "bucket").agg(
         F.sum("n").alias("in_bucket"), F.max(value).alias("bucket_max")
     )

@@ -17,8 +17,3 @@ def merge_store(recomputed: DataFrame, stored: DataFrame, replaced_days: DataFra
     days = (replaced_days if replaced_days is not None else recomputed).select("day").distinct()
     kept = stored.join(F.broadcast(days), "day", "left_anti")
     return recomputed.unionByName(kept.select(*recomputed.columns))
-
-
-def store_days(daily: DataFrame) -> DataFrame:
-    """Distinct days with at least one daily row."""
-    return daily.select("day").distinct()

@@ -12,9 +12,10 @@ eff AS (
     SELECT DISTINCT ON (file_id, line_no) * FROM raw WHERE file_id IN (SELECT file_id FROM latest)
 ),
 act AS (SELECT DISTINCT day, email FROM eff WHERE email IS NOT NULL),
+days AS (SELECT DISTINCT day FROM eff),
 dates AS (
     SELECT CAST(t AS DATE) AS report_date FROM (
-        SELECT unnest(generate_series(min(day) + 1, max(day) + 14, INTERVAL 1 DAY)) AS t FROM act
+        SELECT unnest(generate_series(min(day) + 1, max(day) + 14, INTERVAL 1 DAY)) AS t FROM days
     )
 ),
 cur AS (SELECT DISTINCT d.report_date, a.email FROM dates d JOIN act a ON a.day BETWEEN d.report_date - 7 AND d.report_date - 1),
@@ -25,4 +26,4 @@ r AS (SELECT report_date, count(*) AS n FROM cur JOIN prev USING (report_date, e
 SELECT d.report_date, coalesce(p.n, 0) AS prev_users, coalesce(c.n, 0) AS cur_users, coalesce(r.n, 0) AS retained,
     coalesce(c.n, 0) - coalesce(r.n, 0) AS new_users, coalesce(p.n, 0) - coalesce(r.n, 0) AS lapsed_users
 FROM dates d LEFT JOIN c USING (report_date) LEFT JOIN p USING (report_date) LEFT JOIN r USING (report_date)
-WHERE c.n IS NOT NULL OR p.n IS NOT NULL
+WHERE EXISTS (SELECT 1 FROM days WHERE day BETWEEN d.report_date - 14 AND d.report_date - 1)

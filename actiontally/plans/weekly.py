@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actiontally.functions.dates import as_date, window_dates
+from actiontally.functions.dates import as_date, ntz_lit, window_dates
 from actiontally.functions.text import email_domain, email_key
 from actiontally.operators.counts import action_counters, count_actions
 from actiontally.operators.rollup import report_change, rolling_reports, window_report
@@ -40,7 +40,7 @@ def events_weekly_action_counts(spark: SparkSession, tables_dir: str, report_dat
     # A range on ts itself reaches the Parquet scan; it selects the same days as the date of ts.
     start = _dt.datetime.combine(t - _dt.timedelta(days=7), _dt.time())
     end = _dt.datetime.combine(t, _dt.time())
-    events = read_event_lines(spark, tables_dir, (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    events = read_event_lines(spark, tables_dir, (F.col("ts") >= ntz_lit(start)) & (F.col("ts") < ntz_lit(end)))
     daily = count_actions(events)
     return window_report(daily, t)
 

@@ -1,4 +1,4 @@
-"""Session-level settings the library reads: where to write, what to broadcast.
+"""Where the library keeps what it writes.
 
 Jobs that store tables write below the session's shared checkpoint folder
 (``spark.checkpoint.dir``) unless the caller passes an explicit path, so a
@@ -11,26 +11,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count of a lookup side that may be broadcast to every task.
-BROADCAST_ROWS_KEY = "actiontally.broadcast.maxRows"
-BROADCAST_ROWS_DEFAULT = 2_000_000
-
-
-# Narrow scans by file-name predicates when a job reads at most this many
-# days (0: never). It pays where row groups hold lines of few files, so that
-# Parquet skips row groups; where one row group holds every file, evaluating
-# the predicates on each line costs more than the join that follows.
-NAME_FILTER_DAYS_KEY = "actiontally.scan.nameFilterDays"
-
-
-def name_filter_days(spark: SparkSession) -> int:
-    return int(spark.conf.get(NAME_FILTER_DAYS_KEY, "0"))
-
-
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_KEY, str(BROADCAST_ROWS_DEFAULT)))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session."""
     found = None

@@ -11,15 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally import schemas
-from actiontally.functions.dates import file_day, named_for, strict_time
-from actiontally.operators.joins import checked_join, small_enough
-from actiontally.settings import name_filter_days
+from actiontally.functions.dates import file_day, named_for, ntz_lit, strict_time
 from actiontally.sources.tables import read_table
 
 
@@ -32,17 +28,9 @@ def with_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn("day", file_day(F.col("log_file")))
 
 
-def narrow_to_days(frame: DataFrame, path_column: str, days, always: bool = False) -> DataFrame:
-    """Keep rows whose file is named for one of ``days``, as a filter the scan can use.
-
-    Applied when ``always`` is set or the session allows it for this many
-    days (see ``actiontally.settings.name_filter_days``); the day filter on
-    the latest deliveries selects the same lines either way.
-    """
-    days = list(days)
-    if not always and len(days) > name_filter_days(frame.sparkSession):
-        return frame
-    return frame.where(named_for(F.col(path_column), days))
+def narrow_to_days(frame: DataFrame, path_column: str, days) -> DataFrame:
+    """Keep rows whose file is named for one of ``days``, as a filter the scan can use."""
+    return frame.where(named_for(F.col(path_column), list(days)))
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
@@ -81,101 +69,46 @@ def latest_deliveries(
     return chosen.where(day_filter) if day_filter is not None else chosen
 
 
-def has_lines(raw: DataFrame, days, narrow_scan: bool = False) -> bool:
+def has_lines(raw: DataFrame, days) -> bool:
     """Whether any of ``days`` has an effective line.
 
     Every latest delivery has lines (deliveries are found among the lines),
-    so this asks the small delivery table; after ``effective_lines`` for the
-    same days it reads that table from the cache.
+    so this asks the small delivery table.
     """
     days = list(days)
-    narrowed = narrow_to_days(raw, "log_file", days, always=narrow_scan)
-    return not latest_deliveries(narrowed, F.col("day").isin(days)).isEmpty()
+    return not latest_deliveries(narrow_to_days(raw, "log_file", days), F.col("day").isin(days)).isEmpty()
 
 
 LINE_COLUMNS = ("log_file", "email", "action", "dt", "landed_at")
 
 
-def with_position(raw: DataFrame) -> DataFrame | None:
-    """Raw rows with their physical position (Parquet file and row index), or None.
-
-    Only a DataFrame read straight from files has a position; loader copies
-    of a line are different physical rows, so the position tells them apart.
-    """
-    try:
-        return raw.withColumn("_path", F.col("_metadata.file_path")).withColumn(
-            "_row", F.col("_metadata.row_index")
-        )
-    except AnalysisException:
-        return None
-
-
-def drop_copies_by_position(kept: DataFrame, wanted: Sequence[str]) -> DataFrame | None:
-    """Keep one physical copy of each repeated ``(file_id, line_no)``, without shuffling lines.
-
-    Repeated keys are found by a key-only aggregation (a narrow shuffle).
-    When they are few enough to broadcast, the copy to keep is chosen among
-    the repeated rows only (least file path, then row index), and every line
-    is then filtered map-side against that small table. Returns None when
-    the repeated keys are too many; the caller then deduplicates by shuffle.
-    """
-    key = ["file_id", "line_no"]
-    repeated_keys = (
-        kept.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select(*key)
-    )
-    repeated_keys = repeated_keys.persist(StorageLevel.MEMORY_AND_DISK)
-    if not small_enough(repeated_keys):
-        return None
-    repeated = kept.join(F.broadcast(repeated_keys), key, "left_semi")
-    chosen = repeated.groupBy(*key).agg(F.min(F.struct("_path", "_row")).alias("_keep"))
-    marked = kept.join(F.broadcast(chosen), key, "left")
-    first_copy = F.col("_keep").isNull() | (
-        (F.col("_keep._path") == F.col("_path")) & (F.col("_keep._row") == F.col("_row"))
-    )
-    return marked.where(first_copy).select(*wanted)
-
-
 def effective_lines(
     raw: DataFrame,
     day_filter: Column | None = None,
     columns: Sequence[str] = LINE_COLUMNS,
     delivery_filter: Column | None = None,
     days=None,
-    narrow_scan: bool = False,
 ) -> DataFrame:
     """Effective lines of a raw action log: ``file_id, line_no, day`` and ``columns``.
 
     The latest deliveries (one row per file) are joined to the lines on
-    ``file_id``, broadcast when their checked size allows; this keeps only
-    effective deliveries, brings each line its day, and applies
-    ``day_filter`` before any shuffle of lines. ``days`` (a list of dates)
-    also narrows the scan to files named for those days when
-    ``narrow_scan`` is set or the session allows it.
-
-    Loader copies of a line are removed without shuffling lines when the
-    input is read from files and the repeated keys are few enough to
-    broadcast: one physical copy of each is kept (see
-    ``drop_copies_by_position``). Otherwise copies, being equal in every
-    column, are removed by a ``distinct`` over the kept columns after
-    hash-partitioning by ``(file_id, line_no)``: the keys spread evenly even
-    when one file or one user holds much of the log, and only ``columns``
-    are shuffled.
+    ``file_id``; this keeps only effective deliveries, brings each line its
+    day, and applies ``day_filter``. Adaptive execution picks the join and
+    splits a file that holds many lines. ``days`` (a list of dates) also
+    narrows the scan to files named for those days.
+
+    Loader copies of a line are equal in every column and are removed by a
+    ``distinct`` after hash-partitioning by ``(file_id, line_no)``: the keys
+    spread evenly even when one file or one user holds much of the log, and
+    only ``columns`` are shuffled.
     """
     if days is not None:
-        raw = narrow_to_days(raw, "log_file", days, always=narrow_scan)
+        raw = narrow_to_days(raw, "log_file", days)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
-    latest = latest_deliveries(raw, day_filter, delivery_filter)
     wanted = ["file_id", "line_no", "day"] + [c for c in columns if c not in ("file_id", "line_no", "day")]
-    located = with_position(raw)
-    if located is not None:
-        kept = checked_join(located, latest, "file_id")
-        without_copies = drop_copies_by_position(kept, wanted)
-        if without_copies is not None:
-            return without_copies
-    else:
-        kept = checked_join(raw, latest, "file_id")
-    return kept.select(*wanted).repartition("file_id", "line_no").distinct()
+    kept = raw.join(latest_deliveries(raw, day_filter, delivery_filter), "file_id").select(*wanted)
+    return kept.repartition("file_id", "line_no").distinct()
 
 
 def typed_lines(effective: DataFrame) -> DataFrame:
@@ -193,4 +126,4 @@ def typed_lines(effective: DataFrame) -> DataFrame:
 
 def landed_by(raw: DataFrame, moment) -> DataFrame:
     """Only the rows of deliveries landed at or before ``moment``."""
-    return raw.where(F.col("landed_at") <= F.lit(moment))
+    return raw.where(F.col("landed_at") <= ntz_lit(moment))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from actiontally import schemas
 from actiontally.functions.dates import file_day
-from actiontally.operators.joins import checked_join
 from actiontally.sources.tables import read_table
 
 
@@ -23,7 +22,7 @@ def read_count_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_writes(store: DataFrame) -> DataFrame:
     """Only the rows of each count_file's latest write, with a ``day`` column."""
     latest = store.groupBy("count_file").agg(F.max("written_at").alias("written_at"))
-    kept = checked_join(store, latest, ["count_file", "written_at"], "left_semi")
+    kept = store.join(latest, ["count_file", "written_at"], "left_semi")
     return kept.withColumn("day", file_day(F.col("count_file")))
 
 

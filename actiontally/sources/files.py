@@ -17,9 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actiontally import schemas
-from actiontally.functions.dates import day_spellings, file_day, format_day
+from actiontally.functions.dates import day_spellings, file_day
+from actiontally.settings import run_dir
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text goes through CSV files unchanged: spaces, quotes and line breaks stay, and
+# an empty text (written in quotes) is told from a null one.
+EXACT_TEXT = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+}
+# An unquoted empty field reads as this mark and so as null, a quoted one as an empty text.
+READ_EXACTLY = {**EXACT_TEXT, "multiLine": True, "nullValue": "\0"}
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once below the session's shared folder and read it from there.
+
+    Later steps read files instead of repeating the work, also after an
+    executor is lost. Each call uses a fresh folder.
+    """
+    path = run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_partitions(frame: DataFrame, path: str, column: str | Sequence[str]) -> None:
@@ -90,7 +111,7 @@ def write_dated_csv(
         frame.select(date_column, *columns)
         .repartition(date_column)
         .sortWithinPartitions(date_column, *[F.col(c).asc_nulls_first() for c in sort_by])
-        .write.option("header", header)
+        .write.options(header=header, **EXACT_TEXT)
         .option("timestampNTZFormat", TIME_FORMAT)
         .partitionBy(date_column)
         .csv(staging)
@@ -120,7 +141,7 @@ def read_dated_counts_csv(spark: SparkSession, folder: str, date_column: str = "
     """Read dated count files back (only ``days`` when given); a header that does not match fails."""
     return (
         spark.read.schema(schemas.COUNTS_CSV)
-        .option("header", True)
+        .options(header=True, **READ_EXACTLY)
         .option("enforceSchema", False)
         .option("pathGlobFilter", dated_glob(days))
         .csv(folder)
@@ -147,14 +168,10 @@ def read_raw_log_csv(spark: SparkSession, folder: str, days=None) -> DataFrame:
     """
     return (
         spark.read.schema(schemas.RAW_LOG_CSV)
-        .option("header", False)
+        .options(header=False, **READ_EXACTLY)
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("pathGlobFilter", dated_glob(days))
         .csv(folder)
         .withColumn("day", file_day(F.col("_metadata.file_name")))
     )
-
-
-def dated_name(day_column: str) -> F.Column:
-    return F.concat(format_day(F.col(day_column)), F.lit(".csv"))

@@ -101,20 +101,6 @@ def test_catch_up_writes_invalid_requests(spark, sf001, scratch):
     assert invalid.count() == expected_invalid
 
 
-def test_file_name_filter_changes_no_result(spark, odd):
-    from actiontally.plans import weekly
-    from actiontally.settings import NAME_FILTER_DAYS_KEY
-
-    plain = bag(weekly.weekly_action_counts(spark, odd))
-    plain_store = bag(weekly.weekly_counts_from_store(spark, odd))
-    spark.conf.set(NAME_FILTER_DAYS_KEY, "7")
-    try:
-        assert differences(bag(weekly.weekly_action_counts(spark, odd)), plain) == ""
-        assert differences(bag(weekly.weekly_counts_from_store(spark, odd)), plain_store) == ""
-    finally:
-        spark.conf.unset(NAME_FILTER_DAYS_KEY)
-
-
 def test_counts_from_the_line_table(spark, odd, scratch):
     from actiontally.functions.dates import window_dates
     from actiontally.operators.rollup import window_report

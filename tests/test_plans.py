@@ -1,54 +1,31 @@
-"""The physical plans: pruning, broadcast of checked sides, no Python in counting plans."""
+"""The physical plans: what reaches the scans, and no Python in counting plans."""
 
-from actiontally.plans import daily, store, weekly
+import re
+
+from actiontally.plans import activity, daily, store, weekly
 
 
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_weekly_plan_broadcasts_latest_deliveries(spark, sf01):
-    plan = physical(weekly.weekly_action_counts(spark, sf01))
-    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-
-
-def test_day_filter_is_not_evaluated_per_line(spark, sf01):
-    text = weekly.weekly_action_counts(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
-    for line in text.splitlines():
-        if "Relation" in line and "email" in line:
-            assert "substring_index" not in line
+def scans(df) -> list[str]:
+    return [line for line in physical(df).splitlines() if "FileScan parquet" in line]
 
 
 def test_count_plans_hold_no_python(spark, sf01):
-    for df in (daily.count_by_user_action(spark, sf01), store.rolling_weekly_counts(spark, sf01)):
-        plan = physical(df)
-        assert "Python" not in plan
+    queries = (daily.count_by_user_action, daily.lifetime_action_counts, activity.approx_top_users, store.monthly_action_counts)
+    for query in queries:
+        assert not re.search("Python|Pandas|Arrow", physical(query(spark, sf01)))
 
 
 def test_weekly_plan_reads_only_needed_columns(spark, sf01):
-    df = weekly.weekly_action_counts(spark, sf01)
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    for scan in [line for line in text.splitlines() if "FileScan parquet" in line]:
-        assert "dt#" not in scan
-
-
-def test_file_name_filter_reaches_the_scan_when_enabled(spark, sf01):
-    from actiontally.settings import NAME_FILTER_DAYS_KEY
-
-    spark.conf.set(NAME_FILTER_DAYS_KEY, "7")
-    try:
-        plan = physical(weekly.weekly_action_counts(spark, sf01))
-    finally:
-        spark.conf.unset(NAME_FILTER_DAYS_KEY)
-    assert "StringEndsWith" in plan or "EndsWith" in plan
-
+    read = [re.search(r"ReadSchema: struct<(.*)>", line)[1] for line in scans(weekly.weekly_action_counts(spark, sf01))]
+    assert read and all("dt:" not in columns for columns in read)
+    assert any("action:" in columns for columns in read) and any("action:" not in columns for columns in read)
 
-def test_day_job_reads_only_its_files(spark, sf01):
-    from actiontally.operators.counts import count_actions
-    from actiontally.sources.action_log import effective_lines, read_action_log
 
-    raw = read_action_log(spark, sf01)
-    day_counts = count_actions(effective_lines(raw, columns=("email", "action"), days=["2025-02-10"], narrow_scan=True))
-    scans = [line for line in physical(day_counts).splitlines() if "FileScan parquet" in line or "PushedFilters" in line]
-    assert scans and all("EndsWith" in line for line in scans if "PushedFilters" in line)
+def test_reports_over_a_few_days_filter_in_the_scan(spark, sf01):
+    for query in (weekly.weekly_action_counts, weekly.weekly_totals_by_domain, weekly.weekly_counts_from_store):
+        found = scans(query(spark, sf01))
+        assert found and all("EndsWith" in line for line in found)
