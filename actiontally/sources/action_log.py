@@ -18,6 +18,9 @@ from actiontally import schemas
 from actiontally.functions.dates import file_day, named_for, ntz_lit, strict_time
 from actiontally.sources.tables import read_table
 
+# Lines of one delivery that are resolved together, so that a file of any size spreads over tasks.
+BLOCK_LINES = 100_000
+
 
 def read_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "action_log", schemas.ACTION_LOG)
@@ -34,7 +37,7 @@ def narrow_to_days(frame: DataFrame, path_column: str, days) -> DataFrame:
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
-    """One row per delivery: ``(log_file, file_id, landed_at, day)``.
+    """One row per delivery: ``(log_file, file_id, landed_at, last_line, day)``.
 
     A hash aggregate on ``(log_file, file_id)`` combines map-side, so even a
     file holding a third of all rows sends one row per task through the
@@ -42,7 +45,7 @@ def deliveries(raw: DataFrame) -> DataFrame:
     """
     return (
         raw.groupBy("log_file", "file_id")
-        .agg(F.max("landed_at").alias("landed_at"))
+        .agg(F.max("landed_at").alias("landed_at"), F.max("line_no").alias("last_line"))
         .withColumn("day", file_day(F.col("log_file")))
     )
 
@@ -52,7 +55,7 @@ def latest_deliveries(
     day_filter: Column | None = None,
     delivery_filter: Column | None = None,
 ) -> DataFrame:
-    """``(file_id, day)`` of each file's latest delivery, greatest ``(landed_at, file_id)``.
+    """``(file_id, day, last_line)`` of each file's latest delivery, greatest ``(landed_at, file_id)``.
 
     ``delivery_filter`` (on ``log_file, file_id, landed_at, day``) narrows
     the deliveries before the latest is chosen, such as those landed by a
@@ -63,9 +66,9 @@ def latest_deliveries(
     if delivery_filter is not None:
         found = found.where(delivery_filter)
     best = found.groupBy("log_file").agg(
-        F.max_by(F.struct("file_id", "day"), F.struct("landed_at", "file_id")).alias("best")
+        F.max_by(F.struct("file_id", "day", "last_line"), F.struct("landed_at", "file_id")).alias("best")
     )
-    chosen = best.select("best.file_id", "best.day")
+    chosen = best.select("best.*")
     return chosen.where(day_filter) if day_filter is not None else chosen
 
 
@@ -91,24 +94,37 @@ def effective_lines(
 ) -> DataFrame:
     """Effective lines of a raw action log: ``file_id, line_no, day`` and ``columns``.
 
-    The latest deliveries (one row per file) are joined to the lines on
-    ``file_id``; this keeps only effective deliveries, brings each line its
-    day, and applies ``day_filter``. Adaptive execution picks the join and
-    splits a file that holds many lines. ``days`` (a list of dates) also
+    The latest deliveries are joined to the lines by delivery and block of
+    ``BLOCK_LINES`` lines; this keeps only effective deliveries, brings each
+    line its day, and applies ``day_filter``. ``days`` (a list of dates) also
     narrows the scan to files named for those days.
 
     Loader copies of a line are equal in every column and are removed by a
-    ``distinct`` after hash-partitioning by ``(file_id, line_no)``: the keys
-    spread evenly even when one file or one user holds much of the log, and
-    only ``columns`` are shuffled.
+    ``distinct``. Copies share a block, so the join's partitioning serves both
+    steps and each line is shuffled once. Blocks are bounded, so the keys
+    spread evenly even when one file or one user holds much of the log.
     """
     if days is not None:
         raw = narrow_to_days(raw, "log_file", days)
         in_days = F.col("day").isin(list(days))
         day_filter = in_days if day_filter is None else (day_filter & in_days)
     wanted = ["file_id", "line_no", "day"] + [c for c in columns if c not in ("file_id", "line_no", "day")]
-    kept = raw.join(latest_deliveries(raw, day_filter, delivery_filter), "file_id").select(*wanted)
-    return kept.repartition("file_id", "line_no").distinct()
+    return lines_of(raw, latest_deliveries(raw, day_filter, delivery_filter), wanted)
+
+
+def lines_of(raw: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct lines of the ``chosen`` deliveries, with ``columns`` of either side.
+
+    ``chosen`` has one row per delivery: ``file_id``, ``last_line`` and any
+    columns to bring along, none of which may be a column of the lines.
+    """
+    last_block = F.expr(f"last_line div {BLOCK_LINES}")
+    blocks = chosen.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block))).drop("last_line")
+    # One row per block: each task hashes its few blocks and streams the lines past them.
+    kept = raw.withColumn("_block", F.expr(f"line_no div {BLOCK_LINES}")).join(
+        blocks.hint("shuffle_hash"), ["file_id", "_block"]
+    )
+    return kept.select("_block", *columns).distinct().drop("_block")
 
 
 def typed_lines(effective: DataFrame) -> DataFrame:
