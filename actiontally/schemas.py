@@ -111,3 +111,19 @@ DAY_COVERAGE = _struct(
     ("day", DateType()),
     ("present", BooleanType()),
 )
+
+ACTIVITY_CALENDAR = _struct(
+    ("report_date", DateType()),
+    ("email", StringType()),
+    ("active_bits", LongType()),
+)
+
+# The ingested log with a token in place of the address.
+SHARED_LOG = _struct(
+    ("day", DateType()),
+    ("log_file", StringType()),
+    ("line_no", IntegerType()),
+    ("user_token", StringType()),
+    ("action", StringType()),
+    ("event_time", TimestampNTZType()),
+)
