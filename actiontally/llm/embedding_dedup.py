@@ -21,8 +21,8 @@ from actiontally.llm.graph import block_labels, components, in_block_pairs
 from actiontally.llm.tables import read, stored
 
 MIN_COSINE = 0.95
-# With these, 96 % of pairs at the least cosine share a cell, and one in 100,000 unrelated pairs.
-TABLES = 16
+# With these, over 99 % of pairs at the least cosine share a cell, and few unrelated ones do.
+TABLES = 24
 BLOCKS = 2
 SCALE = 0.7
 # Vectors compared with each other in one piece of work.
