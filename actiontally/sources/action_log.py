@@ -26,11 +26,6 @@ def read_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "action_log", schemas.ACTION_LOG)
 
 
-def with_day(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``day`` parsed from each row's file name (for small inputs)."""
-    return raw.withColumn("day", file_day(F.col("log_file")))
-
-
 def narrow_to_days(frame: DataFrame, path_column: str, days) -> DataFrame:
     """Keep rows whose file is named for one of ``days``, as a filter the scan can use."""
     return frame.where(named_for(F.col(path_column), list(days)))
@@ -127,8 +122,8 @@ def lines_of(raw: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataF
     return kept.select("_block", *columns).distinct().drop("_block")
 
 
-def typed_lines(effective: DataFrame) -> DataFrame:
-    """Effective lines in the ingested table's shape, with ``event_time`` parsed strictly."""
+def typed_lines(effective: DataFrame, *more: str) -> DataFrame:
+    """Effective lines in the ingested table's shape and ``more`` columns, with ``event_time`` parsed strictly."""
     return effective.select(
         "day",
         "log_file",
@@ -137,6 +132,7 @@ def typed_lines(effective: DataFrame) -> DataFrame:
         "action",
         strict_time(F.col("dt")).alias("event_time"),
         "landed_at",
+        *more,
     )
 
 
