@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from actiontally.llm import decontamination
 from actiontally.llm.decontamination import drop_contaminated, find_benchmark_text
 
@@ -45,10 +43,31 @@ def test_only_documents_with_benchmark_text_go(spark):
     assert kept.columns == table.columns and [r.doc_id for r in kept.collect()] == [2, 3]
 
 
-def test_empty_tables_and_a_benchmark_too_large(spark, monkeypatch):
+def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "some text")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_benchmark_text(docs, none).first().n_hit == 0
     assert find_benchmark_text(docs.limit(0), none).collect() == []
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_CHARS", 3)
-    with pytest.raises(ValueError):
-        find_benchmark_text(docs, spark.createDataFrame([(1, "long")], ITEMS))
+
+
+def test_a_benchmark_of_several_parts_finds_the_same(spark, monkeypatch):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(rng.choice(["a", "B", "é", "x1"]) for _ in range(n))
+    items = [(i, prose(rng.randrange(0, 9))) for i in range(12)] + [(50, prose(60)), (99, None)]
+    texts = [(i, prose(rng.randrange(0, 60))) for i in range(60)] + [(200, None), (201, ""), (7, "a a"), (7, "a a")]
+    docs, benchmark = spark.createDataFrame(texts, DOCS), spark.createDataFrame(items, ITEMS)
+    by_id = lambda rows: sorted(map(tuple, rows), key=str)
+    whole, kept = by_id(find_benchmark_text(docs, benchmark, 5).collect()), by_id(drop_contaminated(docs, benchmark, 5).collect())
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_CHARS", 60)
+    assert len(decontamination.benchmark_parts(benchmark, 5)) > 2
+    assert by_id(find_benchmark_text(docs, benchmark, 5).collect()) == whole
+    assert by_id(drop_contaminated(docs, benchmark, 5).collect()) == kept
+    assert 0 < len(kept) < len(texts)
+
+
+def test_pieces_hold_every_window():
+    rng = random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "bcd", "é9", "long" * 5]) + rng.choice([" ", " - "]) for _ in range(rng.randrange(0, 40)))
+        size, windows = rng.randrange(1, 6), lambda t: {tuple(w[i : i + size]) for w in [plain_words(t)] for i in range(max(1, len(w) - size + 1))}
+        parts = list(decontamination.pieces(text, size, rng.randrange(1, 80)))
+        assert set().union(*map(windows, parts)) == windows(text)
