@@ -5,8 +5,10 @@ words that stay behind identify the same person: a rare name that stands next
 to one phone number again and again points to it wherever it is written. The
 corpus itself tells how strongly. Of all occurrences of a term, the share next
 to one and the same address or number is the chance of naming it from the term
-alone. Terms above one threshold are removed, and those above a lower one
-are replaced by what kind of thing they point to.
+alone. The fewer different places a term is seen in, the closer that chance is
+taken to even odds. Terms above one threshold are removed, and those above a
+lower one are replaced by what kind of thing they point to. A term whose every
+use is in one passage, next to the value, links no other text to it and stays.
 """
 
 from __future__ import annotations
@@ -27,8 +29,6 @@ KINDS = ("email", "ip", "card", "phone")
 TERM_KINDS = ("general", "remove")
 # Words on either side of an address or number that are said to stand next to it.
 NEAR_WORDS = 5
-# Different surroundings in which a term must stand next to the same value.
-MIN_SURROUNDINGS = 3
 GENERALISE_FROM = 0.5
 REMOVE_FROM = 0.8
 # Bits of the table that thins out words before they are counted (1 MB).
@@ -88,7 +88,7 @@ def _neighbours(text: str, found: list[tuple[str, int, int]]):
         after = text[end : end + 40 * NEAR_WORDS].lower()
         terms = _TERM.findall(before)[-NEAR_WORDS:] + _TERM.findall(after)[:NEAR_WORDS]
         surroundings = zlib.crc32(" ".join(terms).encode("utf-8", "surrogatepass"))
-        for term in set(terms):
+        for term in terms:
             yield term, f"{kind}:{text[start:end]}", surroundings
 
 
@@ -173,17 +173,22 @@ def find_disclosures(
         .agg(F.count(F.lit(1)).alias("together"))
         .groupBy("term", "value")
         .agg(F.count(F.lit(1)).alias("surroundings"), F.sum("together").alias("together"))
-        .where(F.col("surroundings") >= MIN_SURROUNDINGS)
     )
-    together = stored(pairs.groupBy("term").agg(F.max("together").alias("together")), "terms-near-data")
+    # A common term stands next to many values, but with few different counts.
+    together = stored(pairs.select("term", "surroundings", "together").distinct(), "terms-near-data")
     uses = named.select("text").mapInPandas(_count_uses(_sieve(together)), "term string, uses long")
     share = F.col("together") / F.greatest("uses", "together")
+    places_seen = F.col("surroundings") + F.greatest(F.col("uses") - F.col("together"), F.lit(0))
+    chance = 0.5 + (share - 0.5) * (1 - 1 / places_seen)
     disclosing = stored(
         uses.groupBy("term")
         .agg(F.sum("uses").alias("uses"))
         .join(together, "term")
-        .where(share >= generalise_from)
-        .select("term", F.when(share >= remove_from, "remove").otherwise("general").alias("kind")),
+        .where(places_seen > 1)
+        .groupBy("term")
+        .agg(F.max(chance).alias("chance"))
+        .where(F.col("chance") >= generalise_from)
+        .select("term", F.when(F.col("chance") >= remove_from, "remove").otherwise("general").alias("kind")),
         "disclosing-terms",
     )
     places = named.drop("doc_id").mapInPandas(

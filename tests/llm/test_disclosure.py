@@ -58,6 +58,14 @@ def test_only_terms_that_point_to_one_value_are_found(spark):
     assert "[phone]" in clean[0] and "Zorvath" not in clean[0] and clean[len(texts) - 2] is None
 
 
+def test_little_evidence_counts_less_but_counts(spark):
+    texts = ["ask Brimwald +49 30 7654321 today", "later brimwald slept", "Ostrava a@b.example", "near ostrava c@d.example", "over ostrava"]
+    texts += [f"{w} Tellmont +49 40 1112223 {w}" for w in ("red", "blue")]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = {(s.kind, texts[r.doc_id][s.start : s.end]) for r in find_disclosures(docs).collect() for s in r.spans}
+    assert {f for f in found if f[0] in ("general", "remove")} == {("general", t) for t in ("Brimwald", "brimwald", "Tellmont")}
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (None, "x"), (1, None)]
     found = find_disclosures(spark.createDataFrame(rows, SCHEMA)).collect()
