@@ -5,24 +5,28 @@ proportional fitting scales the cells until every marginal matches its target;
 no cell may exceed the tokens it has, since documents are sampled and never
 repeated. A document is kept with the probability that its cell was given, by
 a draw that depends on the document alone.
+
+Every category has its own target. The driver fits the cells that occur, so its
+memory grows with their number, not with that of the documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.llm.tables import read, stored
 
 DIMENSIONS = ("source", "lang", "topic")
-# The largest categories of a dimension get targets of their own, the rest share one.
-MAX_CATEGORIES = {"source": 500, "lang": 50, "topic": 20}
-REST, NONE = "(other)", "(none)"
+NONE = "(none)"
 # Target share of a category: its present share to this power, made to sum to one.
 FLATTENING = {"source": 0.7, "lang": 0.8, "topic": 0.8}
 KEEP_SHARE = 0.6
 ROUNDS = 500
+# Up to so many cells are sent to every executor; more are joined by a shuffle.
+BROADCAST_CELLS = 500_000
 
 
 def topic_of(text: Column) -> Column:
@@ -46,25 +50,35 @@ def tokens_of(text: Column) -> Column:
     ).cast("long")
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep_share: float, rounds: int = ROUNDS) -> np.ndarray:
+def rake(
+    tokens: np.ndarray,
+    targets: list[np.ndarray],
+    keep_share: float,
+    rounds: int = ROUNDS,
+    places: list[np.ndarray] | None = None,
+) -> np.ndarray:
     """The share of each cell to keep.
 
-    ``tokens`` has one axis per dimension; ``targets`` holds each axis's
-    shares. Where a target needs more than there is, all of it is kept, and
-    the other marginals are met as closely as the cells allow.
+    ``tokens`` has one axis per dimension, or is a list of cells whose
+    positions in each dimension are in ``places``; ``targets`` holds each
+    dimension's shares. Where a target needs more than there is, all of it is
+    kept, and the other marginals are met as closely as the cells allow.
     """
+    shape = tokens.shape
+    if places is None:
+        places = list(np.indices(shape).reshape(len(shape), -1))
+    tokens = tokens.ravel()
     total = tokens.sum() * keep_share
     kept = tokens * keep_share
     for _ in range(rounds):
         before = kept
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            now = kept.sum(axis=others)
-            factor = np.divide(target * total, now, out=np.ones_like(now), where=now > 0)
-            kept = np.minimum(kept * np.expand_dims(factor, others), tokens)
+        for place, target in zip(places, targets):
+            now = np.bincount(place, kept, len(target))
+            factor = np.divide(target * total, now, out=np.ones(len(target)), where=now > 0)
+            kept = np.minimum(kept * factor[place], tokens)
         if np.abs(kept - before).max(initial=0) <= 1e-9 * max(total, 1):
             break
-    return np.divide(kept, tokens, out=np.ones_like(kept), where=tokens > 0)
+    return np.divide(kept, tokens, out=np.ones_like(kept), where=tokens > 0).reshape(shape)
 
 
 def _cells(docs: DataFrame) -> DataFrame:
@@ -86,32 +100,24 @@ def _with_probability(docs: DataFrame, targets: dict[str, dict[str, float]], kee
     sums = stored(
         rows.select("_mix.*").groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing-cells"
     )
-    names = {}
+    cells = sums.toArrow().sort_by([(d, "ascending") for d in DIMENSIONS])
+    tokens = cells["tokens"].to_numpy().astype(float)
+    places, shares = [], []
     for dim in DIMENSIONS:
-        by_size = sums.groupBy(dim).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), dim)
-        names[dim] = [r[dim] for r in by_size.limit(MAX_CATEGORIES[dim]).collect() if r[dim] != REST] + [REST]
-
-    def folded(prefix: str) -> list[Column]:
-        return [F.when(F.col(prefix + d).isin(names[d]), F.col(prefix + d)).otherwise(REST).alias(f"_{d}") for d in DIMENSIONS]
-
-    tokens = np.zeros([len(names[d]) for d in DIMENSIONS])
-    # One row per combination of the categories above, so the number of rows is bounded.
-    present = sums.select(*folded(""), "tokens").groupBy(*[f"_{d}" for d in DIMENSIONS]).agg(F.sum("tokens")).collect()
-    places = [tuple(names[d].index(v) for d, v in zip(DIMENSIONS, r)) for r in present]
-    for at, r in zip(places, present):
-        tokens[at] = r[3]
-    shares = []
-    for axis, dim in enumerate(DIMENSIONS):
-        now = tokens.sum(axis=tuple(a for a in range(len(DIMENSIONS)) if a != axis))
-        wanted = [targets[dim].get(n, 0.0) for n in names[dim]] if dim in targets else now ** FLATTENING[dim]
-        shares.append(np.array(wanted) / max(sum(wanted), 1e-12))
-    keep = rake(tokens, shares, keep_share)
+        coded = cells[dim].combine_chunks().dictionary_encode()
+        places.append(coded.indices.to_numpy(zero_copy_only=False))
+        if dim in targets:
+            wanted = np.array([targets[dim].get(n, 0.0) for n in coded.dictionary.to_pylist()])
+        else:
+            wanted = np.bincount(places[-1], tokens, len(coded.dictionary)) ** FLATTENING[dim]
+        shares.append(wanted / max(wanted.sum(), 1e-12))
+    keep = rake(tokens, shares, keep_share, places=places)
+    keys = [f"_{d}" for d in DIMENSIONS]
     table = rows.sparkSession.createDataFrame(
-        [(*r[:3], float(keep[at])) for at, r in zip(places, present)],
-        ", ".join(f"_{d} string" for d in DIMENSIONS) + ", _probability double",
+        pa.table([*[cells[d] for d in DIMENSIONS], pa.array(keep, pa.float64())], names=[*keys, "_probability"])
     )
-    keys = [f"_{d}" for d in DIMENSIONS]
-    return rows.select("*", *folded("_mix.")).join(F.broadcast(table), keys, "left").drop(*keys)
+    named = rows.select("*", *[F.col(f"_mix.{d}").alias(f"_{d}") for d in DIMENSIONS])
+    return named.join(F.broadcast(table) if len(keep) <= BROADCAST_CELLS else table, keys, "left").drop(*keys)
 
 
 def calibrate(

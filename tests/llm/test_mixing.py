@@ -35,6 +35,15 @@ def test_sample_follows_given_targets(spark):
     assert {r.doc_id for r in sample.collect()} == {r.doc_id for r in kept}
 
 
+def test_each_of_many_sources_has_its_own_target(spark):
+    rows = [(1000 * i + k, "one two three", "en", f"host{i}") for i in range(520) for k in range(8 if i < 510 else 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    chance = {r.source: r.probability for r in calibrate(docs, keep_share=0.1).collect()}
+    assert len(chance) == 520 and np.isclose(chance["host519"] / chance["host0"], 8**0.3)
+    given = {r.source: r.probability for r in calibrate(docs, {"source": {"host0": 0.5, "host519": 0.5}}, 0.0004).collect()}
+    assert np.isclose(given["host519"], 8 * given["host0"]) and given["host1"] == 0
+
+
 def test_tokens_and_empty_table(spark):
     texts = [(None,), ("",), (" a  b\n\tc ",), ("word",)]
     assert [r[0] for r in spark.createDataFrame(texts, "t string").select(tokens_of(F.col("t"))).collect()] == [0, 0, 3, 1]
