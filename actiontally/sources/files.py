@@ -9,17 +9,22 @@ cluster file system; a failed run leaves no partial file under the final name.
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from actiontally import schemas
 from actiontally.functions.dates import day_spellings, file_day
+from actiontally.operators.counts import union_by_name
 from actiontally.settings import run_dir
+from actiontally.sources.tables import SchemaMismatch
 
+DATED_FILE = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\.csv")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Text goes through CSV files unchanged: spaces, quotes and line breaks stay, and
 # an empty text (written in quotes) is told from a null one.
@@ -137,16 +142,53 @@ def export_counts_csv(frame: DataFrame, out_dir: str, date_column: str) -> list[
     return write_dated_csv(frame, out_dir, date_column, schemas.COUNTS_CSV.names, header=True, sort_by=["email"])
 
 
+def dated_headers(spark: SparkSession, folder: str, days=None) -> dict[str, tuple[str, ...]]:
+    """Column names of each dated file in ``folder`` (only of ``days`` when given), by file name.
+
+    Reads one line per file, so at most one per calendar day. A file without
+    any line is left out, and so is everything if there is no such folder.
+    """
+    jvm, path, fs = _fs(spark, folder)
+    wanted = None if days is None else {f"{name}.csv" for d in days for name in day_spellings(d)}
+    found = {}
+    for entry in fs.listStatus(path) if fs.exists(path) else []:
+        name = entry.getPath().getName()
+        if not DATED_FILE.fullmatch(name) or (wanted is not None and name not in wanted):
+            continue
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(entry.getPath()), "UTF-8"))
+        try:
+            header = lines.readLine()
+        finally:
+            lines.close()
+        if header:
+            found[name] = tuple(next(csv.reader([header])))
+    return found
+
+
 def read_dated_counts_csv(spark: SparkSession, folder: str, date_column: str = "day", days=None) -> DataFrame:
-    """Read dated count files back (only ``days`` when given); a header that does not match fails."""
-    return (
-        spark.read.schema(schemas.COUNTS_CSV)
-        .options(header=True, **READ_EXACTLY)
-        .option("enforceSchema", False)
-        .option("pathGlobFilter", dated_glob(days))
-        .csv(folder)
-        .withColumn(date_column, file_day(F.col("_metadata.file_name")))
-    )
+    """Read dated count files (only ``days`` when given), each by the column names in its own header.
+
+    Files may list their columns in any order. A counter that a file lacks is
+    0 and other columns are ignored; a file without ``email`` is refused.
+    Files with equal headers are read in one scan.
+    """
+    files_of: dict[tuple[str, ...], list[str]] = {}
+    for name, header in dated_headers(spark, folder, days).items():
+        if "email" not in header:
+            raise SchemaMismatch(f"{folder}/{name}: missing column email")
+        files_of.setdefault(header, []).append(name)
+    types = {c: LongType() for c in schemas.COUNTERS}
+    frames = [spark.createDataFrame([], schemas.COUNTS_CSV).withColumn(date_column, F.lit(None).cast("date"))]
+    for header, names in files_of.items():
+        rows = (
+            spark.read.schema(StructType([StructField(c, types.get(c, StringType())) for c in header]))
+            .options(header=True, **READ_EXACTLY)
+            .option("pathGlobFilter", "{" + ",".join(names) + "}")
+            .csv(folder)
+        )
+        known = [c for c in schemas.COUNTS_CSV.names if c in header]
+        frames.append(rows.select(*known, file_day(F.col("_metadata.file_name")).alias(date_column)))
+    return union_by_name(frames[1:] or frames).select(*schemas.COUNTS_CSV.names, date_column)
 
 
 def dated_glob(days=None) -> str:

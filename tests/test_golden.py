@@ -12,6 +12,7 @@ from actiontally.operators.coverage import coverage_summary, day_coverage
 from actiontally.operators.rollup import window_report
 from actiontally.sources.files import export_counts_csv, read_dated_counts_csv, read_raw_log_csv
 from actiontally.schemas import COUNTERS
+from actiontally.sources.tables import SchemaMismatch
 
 # Made-up log lines: nulls, a duplicate, letter case, unknown actions, a bad time, an empty file.
 LOGS = {
@@ -107,16 +108,36 @@ def test_weekly_export_file_is_sorted_with_header(spark, daily, tmp_path):
         assert list(csv.reader(fh)) == EXPECTED_REPORT_CSV
 
 
-def test_export_reads_back_and_rejects_reordered_header(spark, daily, tmp_path):
-    out = str(tmp_path / "intermediate")
-    export_counts_csv(daily, out, "day")
-    back = read_dated_counts_csv(spark, out)
-    assert rows(back.select("day", "email", *COUNTERS)) == EXPECTED_DAILY
-    bad = tmp_path / "reordered"
-    bad.mkdir()
-    (bad / "2024-09-10.csv").write_text("email,read_count,create_count,update_count,delete_count\na,1,2,3,4\n")
-    with pytest.raises(Exception):
-        read_dated_counts_csv(spark, str(bad)).collect()
+def test_daily_files_are_read_by_their_own_headers(spark, daily, tmp_path):
+    out = tmp_path / "intermediate"
+    export_counts_csv(daily, str(out), "day")
+    assert rows(read_dated_counts_csv(spark, str(out)).select("day", "email", *COUNTERS)) == EXPECTED_DAILY
+    (out / "2024-09-18.csv").write_text("read_count,note,email,create_count,update_count,delete_count\n2,x,a,1,3,4\n")
+    (out / "2024-9-14.csv").write_text('email,delete_count\n"",7\nb,\n')
+    (out / "2024-09-15.csv").write_text("")
+    added = {("2024-09-18", "a", 1, 2, 3, 4), ("2024-09-14", "", 0, 0, 0, 7), ("2024-09-14", "b", 0, 0, 0, 0)}
+    assert rows(read_dated_counts_csv(spark, str(out)).select("day", "email", *COUNTERS)) == EXPECTED_DAILY | added
+    some = read_dated_counts_csv(spark, str(out), days=["2024-09-14", "2024-09-20"])
+    assert {r.email for r in some.collect()} == {"", "b"}
+    (out / "2024-09-19.csv").write_text("address,read_count\na,1\n")
+    with pytest.raises(SchemaMismatch, match="email"):
+        read_dated_counts_csv(spark, str(out))
+
+
+def test_reports_over_reordered_files_list_their_days(spark, tmp_path):
+    from actiontally.plans.csv_folders import weekly_report_csv, write_coverage
+
+    daily, output = tmp_path / "daily", tmp_path / "output"
+    daily.mkdir()
+    (daily / "2025-01-01.csv").write_text("delete_count,email\n3,a\n")
+    (daily / "2025-01-03.csv").write_text("email,update_count,create_count,read_count,delete_count\na,1,2,3,4\n")
+    run = weekly_report_csv(spark, str(daily), str(output), "2025-01-04")
+    assert (output / "2025-01-04.csv").read_text().splitlines()[1:] == ["a,2,3,1,7"]
+    assert [d.day for d in run.found_days] == [3, 1] and len(run.missing_days) == 5
+    write_coverage(spark, str(daily), str(tmp_path / "coverage"))
+    listed = {r.report_date: (r.found, r.missing) for r in spark.read.csv(str(tmp_path / "coverage"), header=True).collect()}
+    assert sorted(listed) == [f"2025-01-{d:02d}" for d in range(2, 11)]
+    assert listed["2025-01-10"] == ("2025-01-03", "2025-01-09, 2025-01-08, 2025-01-07, 2025-01-06, 2025-01-05, 2025-01-04")
 
 
 def test_coverage_of_a_partial_window(spark, daily):
