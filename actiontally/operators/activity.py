@@ -20,7 +20,7 @@ def user_days(lines: DataFrame) -> DataFrame:
 
 def windowed_users(days: DataFrame, window: int = 7) -> DataFrame:
     """``(report_date, email, lines)``: each user's lines in T-window .. T-1, for every T."""
-    spread = days.withColumn(
+    spread = days.repartition("email").withColumn(
         "report_date", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", window)))
     )
     return spread.groupBy("report_date", "email").agg(F.sum("lines").cast("long").alias("lines"))
@@ -28,7 +28,7 @@ def windowed_users(days: DataFrame, window: int = 7) -> DataFrame:
 
 def two_windows(days: DataFrame, window: int = 7) -> DataFrame:
     """``(report_date, email, cur_lines, prev_lines)`` over T-w .. T-1 and T-2w .. T-w-1."""
-    spread = days.withColumn(
+    spread = days.repartition("email").withColumn(
         "report_date", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", 2 * window)))
     )
     current = F.datediff("report_date", "day") <= window

@@ -46,7 +46,8 @@ def fan_out(
     """Attach to each daily row the report dates day+offset .. day+offset+days-1.
 
     ``first``/``last`` bound the report dates; daily rows that cannot reach
-    the range are dropped before the explode.
+    the range are dropped before the explode. Bring users together before:
+    the copies then stay where they are, and only the days are shuffled.
     """
     start = F.date_add("day", offset)
     stop = F.date_add("day", offset + days - 1)
@@ -70,8 +71,11 @@ def rolling_reports(
     key: str = "email",
     counters: Sequence[str] = COUNTERS,
 ) -> DataFrame:
-    """Reports for every report date (optionally within [first, last]) in one pass."""
-    spread = fan_out(daily.select("day", key, *counters), days, first, last)
+    """Reports for every report date (optionally within [first, last]) in one pass.
+
+    A user has one row per day, so bringing users together leaves no large group.
+    """
+    spread = fan_out(daily.select("day", key, *counters).repartition(key), days, first, last)
     return sum_counters(spread, ["report_date", key], counters)
 
 
@@ -82,11 +86,9 @@ def report_change(daily: DataFrame, days: int = 7, counters: Sequence[str] = COU
     report, subtracts from T = day+days+1 .. day+2*days; one aggregation then
     gives every user present in either report, a missing row counting as zero.
     """
-    cur = fan_out(daily, days, offset=1).select("report_date", "email", *counters)
-    prev = fan_out(daily, days, offset=days + 1).select(
-        "report_date", "email", *[(-F.col(c)).alias(c) for c in counters]
-    )
-    both = cur.unionByName(prev)
+    spread = fan_out(daily.repartition("email"), 2 * days)
+    sign = F.when(F.datediff("report_date", "day") <= days, 1).otherwise(-1)
+    both = spread.select("report_date", "email", *[(sign * F.col(c)).alias(c) for c in counters])
     return both.groupBy("report_date", "email").agg(
         *[F.sum(c).cast("long").alias(c.replace("_count", "_delta")) for c in counters]
     )

@@ -2,7 +2,8 @@
 
 import re
 
-from actiontally.plans import activity, daily, store, weekly
+from actiontally.operators import rollup
+from actiontally.plans import activity, daily, inputs, store, weekly
 
 
 def physical(df) -> str:
@@ -29,3 +30,10 @@ def test_reports_over_a_few_days_filter_in_the_scan(spark, sf01):
     for query in (weekly.weekly_action_counts, weekly.weekly_totals_by_domain, weekly.weekly_counts_from_store):
         found = scans(query(spark, sf01))
         assert found and all("EndsWith" in line for line in found)
+
+
+def test_report_dates_are_spread_after_the_last_shuffle(spark, sf01):
+    counts = inputs.merged_daily(spark, sf01)
+    for reports in (rollup.rolling_reports(counts), rollup.report_change(counts)):
+        above, _, below = physical(reports).partition("Generate")
+        assert "Exchange" not in above and "Exchange" in below
