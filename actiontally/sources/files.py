@@ -43,11 +43,28 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     Later steps read files instead of repeating the work, also after an
     executor is lost. Each call uses a fresh folder.
     """
-    path = run_dir(frame.sparkSession, name)
+    return written(frame, run_dir(frame.sparkSession, name))
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` and read it from there."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def complete_tables(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Paths of the tables in ``folder`` whose name starts with ``prefix`` and that were written to the end."""
+    jvm, _, fs = _fs(spark, folder)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}*/_SUCCESS"))
+    return [entry.getPath().getParent().toString() for entry in done or []]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    _, found, fs = _fs(spark, path)
+    fs.delete(found, True)
+
+
 def write_partitions(frame: DataFrame, path: str, column: str | Sequence[str]) -> None:
     """Replace the partitions (by ``column``, one name or several) present in ``frame``.
 
