@@ -4,15 +4,16 @@ Pages of one site share their menus, notices and footers and differ in what
 they say. Within each host, pages are sorted by URL, and every page is compared
 with the one next to it whose URL is most alike: their lines are aligned by
 longest common subsequence, and lines in both are page furniture. Two more
-signs are used. Elements that are furniture by their tag or class never count.
-And where a page marks its article, the article is what it says: its lines stay
-even if the next page repeats them, and lines outside go.
+signs are used. Elements that are furniture by their tag or class don't count,
+unless one so named holds most of the page's text. And where a page marks its
+article, the article is what it says: its lines stay even if the next page
+repeats them, and lines outside go.
 """
 
 from __future__ import annotations
 
 import os.path
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,7 +26,7 @@ from actiontally.llm.tables import read
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
-# Words that name furniture in a class, id or role.
+# Whole class names, ids and roles that name furniture. Longer names that only hold such a word are left to the comparison.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
@@ -37,23 +38,28 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that close themselves when the next one of their kind opens.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
-_NAME = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text as ``[text, in article]``, furniture left out."""
+    """Collects a page's blocks of text, each with the named furniture around it and whether it is in an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.blocks: list[tuple[str, bool]] = []
+        # Open elements, each with what held before it, and how many of each tag are open in the innermost article.
+        self.open: list[tuple[str, bool, int, bool]] = []
+        self.counts: list[Counter] = [Counter()]
+        self.articles: list[str] = []
+        self.blocks: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
-        self.furniture = self.article = self.has_article = False
+        # For each element named as furniture, the one around it; 0 stands for none.
+        self.around = [0]
+        self.named = 0
+        self.dropped = self.article = self.has_article = False
 
     def _end_block(self):
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((text, self.article))
+                self.blocks.append((text, self.named, self.article))
             self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -63,33 +69,57 @@ class _Blocks(HTMLParser):
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self.handle_endtag(tag)
-        self.open.append((tag, self.furniture, self.article))
-        found = {k: v or "" for k, v in attrs}
-        names = set(_NAME.findall(" ".join(found.get(k, "") for k in ("class", "id", "role")).lower()))
-        is_article = tag in ("article", "main") or found.get("role") in ("article", "main")
-        hidden = "hidden" in found or found.get("aria-hidden") == "true"
-        page_header = tag == "header" and not self.article
-        if tag not in ("html", "body") and not is_article and (tag in FURNITURE_TAGS or names & FURNITURE_NAMES or hidden or page_header):
-            self.furniture = True
-        elif is_article and not self.furniture:
-            self.article = self.has_article = True
+        self.open.append((tag, self.dropped, self.named, self.article))
+        self.counts[-1][tag] += 1
+        found = {k: (v or "").lower() for k, v in attrs}
+        names = {name for k in ("class", "id", "role") for name in found.get(k, "").split()}
+        if tag in ("article", "main"):
+            self.counts.append(Counter())
+            self.articles.append(tag)
+        if tag in ("article", "main") or found.get("role") in ("article", "main"):
+            if not self.dropped and not self.named:
+                self.article = self.has_article = True
+        elif tag not in ("html", "body"):
+            hidden = "hidden" in found or found.get("aria-hidden") == "true"
+            self.dropped |= tag in FURNITURE_TAGS or hidden or (tag == "header" and not self.article)
+            if names & FURNITURE_NAMES:
+                self.around.append(self.named)
+                self.named = len(self.around) - 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
             self._end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            name, furniture, article = self.open[at]
-            if name == tag:
-                self.furniture, self.article = furniture, article
-                del self.open[at:]
+        ends_article = not self.counts[-1][tag]
+        if ends_article:
             # A stray end tag within an article can't close what is around it.
-            if name == tag or name in ("article", "main"):
+            if not self.articles or self.articles[-1] != tag:
                 return
+            self.articles.pop()
+            self.counts.pop()
+        name = None
+        while name != tag:
+            name, self.dropped, self.named, self.article = self.open.pop()
+            # What an ending article leaves open was counted with the article.
+            if name == tag or not ends_article:
+                self.counts[-1][name] -= 1
 
     def handle_data(self, data):
-        if not self.furniture:
+        if not self.dropped:
             self.parts.append(data)
 
+    def content(self) -> list[str]:
+        """The blocks that may be content."""
+        sizes = [0] * len(self.around)
+        for text, named, _ in self.blocks:
+            sizes[named] += len(text)
+        # Inner elements come after those around them.
+        for named in range(len(sizes) - 1, 0, -1):
+            sizes[self.around[named]] += sizes[named]
+        furniture = [False] * len(sizes)
+        for named in range(1, len(sizes)):
+            furniture[named] = furniture[self.around[named]] or 2 * sizes[named] <= sizes[0]
+        return [text for text, named, inside in self.blocks if not furniture[named] and (inside or not self.has_article)]
+
 
 def blocks_of(html: str | None) -> tuple[list[str], bool]:
     """The blocks of text that may be content, and whether they are a marked article."""
@@ -97,7 +127,7 @@ def blocks_of(html: str | None) -> tuple[list[str], bool]:
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return [text for text, inside in parser.blocks if inside or not parser.has_article], parser.has_article
+    return parser.content(), parser.has_article
 
 
 def shared_lines(a: list[str], b: list[str]) -> np.ndarray:
@@ -142,18 +172,31 @@ def main_lines(page: tuple, before: tuple | None, after: tuple | None) -> list[s
 
 
 def _extract(batches):
-    """Pages in order of host and path; each is compared with its neighbours in the same task."""
-    before = page = key = None
+    """Pages in order of host and path. Equal ones in a row are compared as one, with the different ones next to them."""
+    before = page = None
+    same: list[tuple] = []
+    out: list[tuple] = []
+
+    def compare(after: tuple | None) -> None:
+        if same:
+            text = " ".join(main_lines(page, before, after))
+            out.extend((*key, text) for key in same)
+
+    def described() -> pd.DataFrame:
+        return pd.DataFrame(out, columns=["page_id", "url", "text"], dtype=object)
+
     for batch in batches:
         out = []
         for page_id, url, host, path, html in zip(*(batch[c] for c in ("page_id", "url", "host", "path", "html"))):
-            after = (host, path, *blocks_of(html))
-            if page is not None:
-                out.append((*key, " ".join(main_lines(page, before, after))))
-            before, page, key = page, after, (page_id, url)
-        yield pd.DataFrame(out, columns=["page_id", "url", "text"], dtype=object)
-    if page is not None:
-        yield pd.DataFrame([(*key, " ".join(main_lines(page, before, None)))], columns=["page_id", "url", "text"], dtype=object)
+            now = (host, path, *blocks_of(html))
+            if page is None or (now[0], *now[2:]) != (page[0], *page[2:]):
+                compare(now)
+                before, page, same = page, now, []
+            same.append((page_id, url))
+        yield described()
+    out = []
+    compare(None)
+    yield described()
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -163,7 +206,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     space within a block becomes one space, and blocks are joined by one. The
     pages are sorted across the cluster, so a host of any size is spread over
     many tasks; a page at the edge of a task has one neighbour instead of two.
-    Pages with equal lines are copies and tell nothing about furniture.
+    Pages with equal lines are copies and get equal texts: they are compared
+    with the nearest page that differs, of two equally near ones with the
+    earlier. A page keeps all its lines if its task has no other of its host.
     """
     url = F.coalesce("url", F.lit(""))
     placed = pages.select(

@@ -1,5 +1,9 @@
 import random
+import time
 
+import pandas as pd
+
+from actiontally.llm import page_text
 from actiontally.llm.page_text import blocks_of, extract_text, shared_lines
 
 SCHEMA = "page_id long, url string, html string"
@@ -17,10 +21,34 @@ def test_article_without_furniture():
     assert blocks_of(ARTICLE) == (["A & B", "One two, three", "four", "five", "last one é"], True)
     assert blocks_of(None) == ([], False)
     assert blocks_of("plain <b>te")[0] == ["plain te"]
+    left_open = "<nav><article><nav>a</article>b</nav><p>c"
+    assert blocks_of(left_open)[0] == ["c"]
     stray = "<div><article><p>one</p></div><p>two</article>"
     assert blocks_of(stray)[0] == ["one", "two"]
 
 
+def test_names_condemn_only_whole_and_only_small_elements():
+    inside = '<div class="site-content with-sidebar"><article><p>one</p><div class="entry related-work">two</div><p class="ad">buy</p></article></div>'
+    assert blocks_of(inside) == (["one", "two"], True)
+    most = '<div id="widget">all that the page has to say<div class="share">tell</div></div><div class="ad">buy</div><p>end</p>'
+    assert blocks_of(most)[0] == ["all that the page has to say", "end"]
+
+
+def test_time_grows_with_the_page():
+    start = time.perf_counter()
+    for inner in ("", "<article>"):
+        html = "<div>" + inner + "<b>" * 100_000 + "text" + "</i>" * 100_000 + "</div>" * 100_000
+        assert blocks_of(html)[0] == ["text"]
+    assert time.perf_counter() - start < 20
+
+
+def test_copies_in_a_row_get_equal_texts():
+    htmls = [page("Menu", "same story", "Notice")] * 3 + [page("Menu", "other", "Notice")]
+    rows = [(i, f"http://a.org/{i}", "a.org", f"/{i}", html) for i, html in enumerate(htmls)]
+    one_task = page_text._extract([pd.DataFrame(rows, columns=["page_id", "url", "host", "path", "html"])])
+    assert [text for part in one_task for text in part["text"]] == ["same story"] * 3 + ["other"]
+
+
 def plain_common(a, b):
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
