@@ -82,24 +82,26 @@ def rake(
 
 
 def _cells(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_mix`` that holds the cell, tokens and draw of each row."""
+    """Each row of ``docs`` whole, as ``row``, beside its cell, tokens and draw as ``mix``.
+
+    The documents' own columns may therefore have any names.
+    """
+    topic = F.coalesce(F.col("topic").cast("string"), F.lit(NONE)) if "topic" in docs.columns else topic_of(F.col("text"))
     cell = F.struct(
         *[F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in ("source", "lang")],
-        topic_of(F.col("text")).alias("topic"),
+        topic.alias("topic"),
         tokens_of(F.col("text")).alias("tokens"),
         (
             F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(1 << 53)) / float(1 << 53)
         ).alias("draw"),
     )
-    return docs.withColumn("_mix", cell)
+    return docs.select(F.struct("*").alias("row"), cell.alias("mix"))
 
 
 def _with_probability(docs: DataFrame, targets: dict[str, dict[str, float]], keep_share: float) -> DataFrame:
-    """``docs`` with ``_mix`` and the calibrated ``_probability`` of keeping each row."""
+    """Each row of ``docs`` as ``row``, with ``mix`` and the calibrated ``probability`` of keeping it."""
     rows = _cells(docs)
-    sums = stored(
-        rows.select("_mix.*").groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing-cells"
-    )
+    sums = stored(rows.select("mix.*").groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     cells = sums.toArrow().sort_by([(d, "ascending") for d in DIMENSIONS])
     tokens = cells["tokens"].to_numpy().astype(float)
     places, shares = [], []
@@ -112,12 +114,12 @@ def _with_probability(docs: DataFrame, targets: dict[str, dict[str, float]], kee
             wanted = np.bincount(places[-1], tokens, len(coded.dictionary)) ** FLATTENING[dim]
         shares.append(wanted / max(wanted.sum(), 1e-12))
     keep = rake(tokens, shares, keep_share, places=places)
-    keys = [f"_{d}" for d in DIMENSIONS]
     table = rows.sparkSession.createDataFrame(
-        pa.table([*[cells[d] for d in DIMENSIONS], pa.array(keep, pa.float64())], names=[*keys, "_probability"])
+        pa.table([*[cells[d] for d in DIMENSIONS], pa.array(keep, pa.float64())], names=[*DIMENSIONS, "probability"])
     )
-    named = rows.select("*", *[F.col(f"_mix.{d}").alias(f"_{d}") for d in DIMENSIONS])
-    return named.join(F.broadcast(table) if len(keep) <= BROADCAST_CELLS else table, keys, "left").drop(*keys)
+    same_cell = [F.col(f"mix.{d}") == F.col(d) for d in DIMENSIONS]
+    joined = rows.join(F.broadcast(table) if len(keep) <= BROADCAST_CELLS else table, same_cell, "left")
+    return joined.select("row", "mix", "probability")
 
 
 def calibrate(
@@ -125,29 +127,31 @@ def calibrate(
 ) -> DataFrame:
     """The probability of keeping each row of ``docs(doc_id, text, source, lang)``, and the decision.
 
-    Returns ``doc_id, source, lang, topic, tokens, probability, kept``.
-    ``targets`` may give the shares of a dimension's categories; without them,
-    present shares are flattened. Null categories count as ``(none)``. Cells
-    without any token, such as empty texts, are kept whole. The same document
-    always gets the same draw, so a repeated row is kept or dropped with its twin.
+    Returns ``doc_id, source, lang, topic, tokens, probability, kept``. Topics
+    are taken from a column ``topic`` if there is one; without it, the kind of
+    writing stands in. ``targets`` may give the shares of a dimension's
+    categories; without them, present shares are flattened. Null categories
+    count as ``(none)``. Cells without any token, such as empty texts, are kept
+    whole. The same document always gets the same draw, so a repeated row is
+    kept or dropped with its twin.
     """
-    return _with_probability(docs.select("doc_id", "text", "source", "lang"), targets or {}, keep_share).select(
-        "doc_id",
-        "_mix.source",
-        "_mix.lang",
-        "_mix.topic",
-        "_mix.tokens",
-        F.col("_probability").alias("probability"),
-        (F.col("_mix.draw") < F.col("_probability")).alias("kept"),
+    return _with_probability(docs, targets or {}, keep_share).select(
+        "row.doc_id",
+        "mix.source",
+        "mix.lang",
+        "mix.topic",
+        "mix.tokens",
+        "probability",
+        (F.col("mix.draw") < F.col("probability")).alias("kept"),
     )
 
 
 def mix(
     docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_share: float = KEEP_SHARE
 ) -> DataFrame:
-    """The sampled rows of ``docs``, with all its columns."""
+    """The sampled rows of ``docs``, with all its columns; see ``calibrate``."""
     rated = _with_probability(docs, targets or {}, keep_share)
-    return rated.where(F.col("_mix.draw") < F.col("_probability")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rated.where(F.col("mix.draw") < F.col("probability")).select("row.*")
 
 
 def calibrated_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

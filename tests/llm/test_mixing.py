@@ -35,6 +35,23 @@ def test_sample_follows_given_targets(spark):
     assert {r.doc_id for r in sample.collect()} == {r.doc_id for r in kept}
 
 
+def test_columns_of_any_name_come_through(spark):
+    names = ["_source", "_lang", "_topic", "_mix", "_probability", "mix", "row", "probability", "tokens", "draw", "a.b"]
+    rows = [(i, "one two", "en", "web", *[f"{n}{i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, [*SCHEMA.replace(" long", "").replace(" string", "").split(", "), *names])
+    kept = mix(docs, keep_share=0.5)
+    assert kept.columns == docs.columns
+    found = [tuple(r) for r in kept.collect()]
+    assert 5 < len(found) < 35 and set(found) <= set(rows)
+
+
+def test_given_topics_are_used(spark):
+    docs = spark.createDataFrame([(i, "one two", "en", "web", None if i == 0 else f"t{i % 2}") for i in range(1000)], SCHEMA + ", topic string")
+    rated = calibrate(docs, {"topic": {"t0": 0.9, "t1": 0.1}}, 0.3).collect()
+    chance = {r.topic: r.probability for r in rated}
+    assert np.isclose(chance["t0"] * 499, 9 * chance["t1"] * 500) and chance["(none)"] == 0
+
+
 def test_each_of_many_sources_has_its_own_target(spark):
     rows = [(1000 * i + k, "one two three", "en", f"host{i}") for i in range(520) for k in range(8 if i < 510 else 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
