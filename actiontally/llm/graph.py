@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from actiontally.llm.tables import stored
 
+# A node is a hub beyond this many links and this share of all links, so there are at most 2,000 hubs.
+HUB_LINKS = 1000
+HUB_SHARE = 0.001
+
 
 def block_labels(linked: np.ndarray) -> np.ndarray:
     """For a symmetric boolean matrix: per row, the lowest row number it is connected to."""
@@ -46,13 +50,28 @@ def in_block_pairs(members: DataFrame, group: list[str], item: str, block_rows:
     )
 
 
+def with_smallest(links: DataFrame, hub_links: float) -> DataFrame:
+    """``links(u, v)`` with ``m``, the smallest ``v`` that its ``u`` is linked to.
+
+    The minima of nodes with more than ``hub_links`` links are broadcast, and
+    these links are dealt by their other end, so no task gets all of a hub's.
+    """
+    smallest = links.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    hubs = smallest.where(F.col("n") > hub_links).select("u", F.col("m").alias("hub_m"))
+    others = smallest.where(F.col("n") <= hub_links).select(F.col("u").alias("key"), F.col("m").alias("other_m"))
+    dealt = links.join(F.broadcast(hubs), "u", "left").withColumn(
+        "key", F.when(F.col("hub_m").isNull(), F.col("u")).otherwise(F.col("v"))
+    )
+    return dealt.join(others, "key", "left").select("u", "v", F.coalesce("hub_m", "other_m").alias("m"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``: the smallest node it can reach.
 
     Alternates two steps on the edge list until it is a set of stars: every
     larger neighbour of a node is linked to the node's smallest neighbour,
-    then every smaller one is. Minima are combined before the shuffle and the
-    joins are on single nodes, so a hub's edges can be split between tasks.
+    then every smaller one is. Minima are combined before the shuffle, and a
+    hub's links are spread over all tasks.
     Links of a node to itself and links with a null end are ignored.
     """
     now = stored(
@@ -60,13 +79,13 @@ def components(edges: DataFrame) -> DataFrame:
     )
     seen = _summary(now)
     while True:
+        hub_links = max(HUB_LINKS, HUB_SHARE * seen[0])
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        raised = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        raised = raised.distinct()
-        smallest = raised.groupBy("u").agg(F.min("v").alias("m"))
-        lowered = raised.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        now = stored(lowered.union(smallest.select("u", "m")).distinct(), "links")
+        raised = with_smallest(both, hub_links).where("v > u")
+        raised = raised.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        lowered = with_smallest(raised, hub_links)
+        lowered = lowered.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        now = stored(lowered.distinct(), "links")
         last, seen = seen, _summary(now)
         if seen == last:
             roots = now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
