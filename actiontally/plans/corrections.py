@@ -80,7 +80,7 @@ def report_diff_after_redelivery(spark: SparkSession, tables_dir: str) -> DataFr
     ranked = deliveries(raw).withColumn("_place", F.row_number().over(newest)).where("_place <= 2 and day is not null")
     sign = F.when(F.col("_place") == 1, 1).otherwise(-1)
     replaced = ranked.withColumn("_first", F.max("_place").over(Window.partitionBy("log_file"))).where("_first = 2")
-    chosen = replaced.select("file_id", "last_line", "day", sign.alias("sign"))
+    chosen = replaced.select("file_id", "day", sign.alias("sign"))
     lines = lines_of(raw, chosen, ["file_id", "line_no", "log_file", "day", "sign", "email", "action"])
     signed = _counted(lines, "log_file", "day", "email", "sign").select(
         "log_file", "day", "email", *[(F.col(c) * F.col("sign")).alias(c) for c in MEASURES]
