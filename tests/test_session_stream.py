@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from actiontally import schemas
 from actiontally.compare import differences
+from actiontally.plans import paths
 from actiontally.plans.habits import user_sessions
 from actiontally.streaming import sessions
 
@@ -58,3 +59,12 @@ def test_late_and_repeated_deliveries_revise_sessions_through_failures(spark, sc
 
 def test_the_whole_log_gives_the_same_sessions(spark, odd):
     assert differences(rows_of(sessions.stream_user_sessions(spark, odd)), rows_of(user_sessions(spark, odd))) == ""
+
+
+def test_steps_of_paths_are_lines_that_share_a_session(spark):
+    # Made-up lines: two around midnight, one alone, and two of the same second, told apart by their number.
+    at = [(5, 23, 50), (6, 0, 10), (6, 12, 0), (7, 9, 0), (7, 9, 0)]
+    rows = [("a@x.org", action, dt.datetime(2025, 2, *when), "c1", n) for n, (when, action) in enumerate(zip(at, "abcde"))]
+    timed = spark.createDataFrame(rows[::-1], "email string, action string, time timestamp_ntz, log_file string, line_no int")
+    found = paths.session_steps(timed).orderBy("session", "at").collect()
+    assert [(r.session, r.action) for r in found] == [(rows[0][2], "a"), (rows[0][2], "b"), (rows[3][2], "d"), (rows[3][2], "e")]
