@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actiontally.functions.dates import as_date
 
+CALENDAR_DAYS = 28
 
 def user_days(lines: DataFrame) -> DataFrame:
     """``(email, day, lines)`` for non-null emails."""
@@ -26,6 +28,32 @@ def windowed_users(days: DataFrame, window: int = 7) -> DataFrame:
     return spread.groupBy("report_date", "email").agg(F.sum("lines").cast("long").alias("lines"))
 
 
+def activity_bits(days: DataFrame, first=None, last=None) -> DataFrame:
+    """``(report_date, email, active_bits)`` from rows of users and active days, repeated or not.
+
+    Bit k-1 is set when the user was active k days before the report date.
+    The calendar is cut into spans as long as a bitmap. Every user gets one
+    row per span, with the days of the span and of the one before, the latest
+    in the lowest bit. A report date's bitmap is a part of that row.
+    """
+    size = CALENDAR_DAYS
+    span = F.expr(f"cast(floor(unix_date(day) / {size}) as int)")
+    spread = days.where("day is not null").select("email", "day", F.explode(F.array(span, span + 1)).alias("span"))
+    bit = F.expr(f"shiftleft(1L, {size} * span + {size - 1} - unix_date(day))")
+    spans = spread.groupBy("email", "span").agg(F.bit_or(bit).alias("bits"))
+    ahead = spans.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+    found = ahead.select(
+        F.expr(f"date_from_unix_date({size} * span + {size} - ahead)").alias("report_date"),
+        "email",
+        F.expr(f"shiftright(bits, ahead) & {2**size - 1}L").alias("active_bits"),
+    ).where("active_bits <> 0")
+    if first is not None:
+        found = found.where(F.col("report_date") >= F.lit(as_date(first)))
+    if last is not None:
+        found = found.where(F.col("report_date") <= F.lit(as_date(last)))
+    return found
+
+
 def two_windows(days: DataFrame, window: int = 7) -> DataFrame:
     """``(report_date, email, cur_lines, prev_lines)`` over T-w .. T-1 and T-2w .. T-w-1."""
     spread = days.repartition("email").withColumn(

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from actiontally import schemas
 from actiontally.functions.dates import as_date, strict_time
-from actiontally.operators.activity import user_days
+from actiontally.operators.activity import activity_bits
 from actiontally.operators.counts import action_counters
-from actiontally.operators.rollup import fan_out
 from actiontally.operators.sessions import sessions
 from actiontally.plans.inputs import lines, merged_daily
 from actiontally.settings import run_dir
 from actiontally.sources.files import read_partitioned, stored, write_partitions
 
-CALENDAR_DAYS = 28
 # Earlier report dates, a week apart, whose outcome is known and learned from.
 LEARN_WEEKS = 6
 
@@ -41,22 +39,10 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
     return sessions(moments, "email", "time", measures, gap_minutes).select("email", "session_start", "session_end", *measures)
 
 
-def activity_bits(days: DataFrame, first=None, last=None) -> DataFrame:
-    """``(report_date, email, active_bits)`` from one row per user and active day.
-
-    Bit k-1 is set when the user was active k days before the report date.
-    Users are brought together before their days are spread over report
-    dates, so only the days are shuffled.
-    """
-    spread = fan_out(days.select("day", "email").repartition("email"), CALENDAR_DAYS, first, last)
-    bit = F.expr("shiftleft(1L, datediff(report_date, day) - 1)")
-    return spread.groupBy("report_date", "email").agg(F.sum(bit).alias("active_bits"))
-
-
 def user_activity_calendar(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per report date and user, a bitmap of active days over the last 28, stored by report date."""
     out = out_dir or run_dir(spark, "activity_calendar")
-    write_partitions(activity_bits(user_days(lines(spark, tables_dir, columns=("email",)))), out, "report_date")
+    write_partitions(activity_bits(lines(spark, tables_dir, columns=("email",)).where("email is not null")), out, "report_date")
     return read_partitioned(spark, out, schemas.ACTIVITY_CALENDAR)
 
 
@@ -101,7 +87,7 @@ def lapse_forecast(spark: SparkSession, tables_dir: str, report_date="2025-03-24
     """
     t = as_date(report_date)
     dates = [t - _dt.timedelta(days=7 * w) for w in range(learn_weeks + 1)]
-    days = user_days(lines(spark, tables_dir, F.col("day") < F.lit(t), columns=("email",)))
+    days = lines(spark, tables_dir, F.col("day") < F.lit(t), columns=("email",)).where("email is not null")
     bits = activity_bits(days, dates[-1], t).where(F.col("report_date").isin(dates))
     calendar = stored(bits, "lapse-calendar")
     listed = calendar.where("active_bits & 127 <> 0")

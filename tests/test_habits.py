@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from actiontally import schemas
+from actiontally.operators.activity import activity_bits, silent_weeks
 from actiontally.plans import habits, sharing
 from actiontally.plans.inputs import lines
 
@@ -71,3 +72,12 @@ def test_shared_logs_hold_tokens_instead_of_addresses(spark, scratch):
 def test_the_key_is_not_part_of_the_plan(spark):
     frame = spark.createDataFrame([("a@x.org",)], "email string").select(sharing.token_of(F.col("email"), "made-up key"))
     assert "made-up" not in frame._jdf.queryExecution().toString()
+
+
+def test_days_given_twice_or_far_apart_set_their_bits_once(spark):
+    # Made-up days on both sides of the end of a span, one of them twice.
+    days = [dt.date(2025, 2, n) for n in (1, 1, 9, 28)]
+    rows = activity_bits(spark.createDataFrame([(d, "a@x.org") for d in days], "day date, email string")).collect()
+    dates = [dt.date(2025, 2, 2) + dt.timedelta(days=n) for n in range(55)]
+    expected = {t: sum(1 << (t - d).days - 1 for d in set(days) if 1 <= (t - d).days <= 28) for t in dates}
+    assert {r.report_date: r.active_bits for r in rows} == {t: bits for t, bits in expected.items() if bits}
