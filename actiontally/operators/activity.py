@@ -66,6 +66,26 @@ def two_windows(days: DataFrame, window: int = 7) -> DataFrame:
     )
 
 
+def silent_weeks(days: DataFrame) -> DataFrame:
+    """``(report_date, email, prev_lines)`` of users silent in T-7 .. T-1 whose last lines fall in T-14 .. T-8.
+
+    Only pauses of a week or more between a user's days lead to report dates,
+    so days are not copied for every date that they count for.
+    """
+    number = F.unix_date("day")
+    in_order = Window.partitionBy("email").orderBy(number)
+    placed = days.where("day is not null").withColumns(
+        {
+            "_next": F.lead("day").over(in_order),
+            "_recent": F.collect_list(F.struct("day", "lines")).over(in_order.rangeBetween(-6, 0)),
+        }
+    )
+    paused = placed.where("_next is null or datediff(_next, day) > 7")
+    dated = paused.withColumn("report_date", F.expr("explode(sequence(date_add(day, 8), least(_next, date_add(day, 14))))"))
+    lines = F.expr("aggregate(filter(_recent, r -> r.day >= date_sub(report_date, 14)), 0L, (n, r) -> n + r.lines)")
+    return dated.select("report_date", "email", lines.alias("prev_lines"))
+
+
 def longest_streaks(days: DataFrame) -> DataFrame:
     """Per email, the longest run of consecutive active days and the day it began.
 

@@ -81,3 +81,11 @@ def test_days_given_twice_or_far_apart_set_their_bits_once(spark):
     dates = [dt.date(2025, 2, 2) + dt.timedelta(days=n) for n in range(55)]
     expected = {t: sum(1 << (t - d).days - 1 for d in set(days) if 1 <= (t - d).days <= 28) for t in dates}
     assert {r.report_date: r.active_bits for r in rows} == {t: bits for t, bits in expected.items() if bits}
+
+
+def test_silent_weeks_follow_pauses(spark):
+    # Made-up lines per day: a pause of eight days, then nothing more.
+    days = [(dt.date(2025, 2, 1), 2), (dt.date(2025, 2, 3), 3), (dt.date(2025, 2, 11), 1)]
+    rows = silent_weeks(spark.createDataFrame([("a@x.org", d, n) for d, n in days], "email string, day date, lines long")).collect()
+    after = [(dt.date(2025, 2, 19) + dt.timedelta(days=n), 1) for n in range(7)]
+    assert sorted((r.report_date, r.prev_lines) for r in rows) == [(dt.date(2025, 2, 11), 5), *after]
