@@ -54,18 +54,6 @@ def activity_bits(days: DataFrame, first=None, last=None) -> DataFrame:
     return found
 
 
-def two_windows(days: DataFrame, window: int = 7) -> DataFrame:
-    """``(report_date, email, cur_lines, prev_lines)`` over T-w .. T-1 and T-2w .. T-w-1."""
-    spread = days.repartition("email").withColumn(
-        "report_date", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", 2 * window)))
-    )
-    current = F.datediff("report_date", "day") <= window
-    return spread.groupBy("report_date", "email").agg(
-        F.sum(F.when(current, F.col("lines")).otherwise(0)).cast("long").alias("cur_lines"),
-        F.sum(F.when(~current, F.col("lines")).otherwise(0)).cast("long").alias("prev_lines"),
-    )
-
-
 def silent_weeks(days: DataFrame) -> DataFrame:
     """``(report_date, email, prev_lines)`` of users silent in T-7 .. T-1 whose last lines fall in T-14 .. T-8.
 
