@@ -5,6 +5,7 @@ from __future__ import annotations
 import hmac
 import math
 import secrets
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +17,7 @@ from actiontally.plans.inputs import lines
 from actiontally.schemas import COUNTERS
 from actiontally.sources.action_log import latest_deliveries, read_action_log
 
-LEVELS = """
-select week, collector, domain, all_weeks, all_collectors, all_domains,
-       count(email) as users, sum(lines) as lines, {sums}
-from (
-    select week, collector, domain, email, sum(lines) as lines, {sums},
-           grouping(week) = 1 as all_weeks, grouping(collector) = 1 as all_collectors, grouping(domain) = 1 as all_domains
-    from {{counts}}
-    group by email, cube(week, collector, domain)
-)
-group by week, collector, domain, all_weeks, all_collectors, all_domains
-"""
+LEVELS = ("week", "collector", "domain")
 
 
 def monday(day: str = "day") -> Column:
@@ -39,8 +30,9 @@ def activity_totals_all_levels(spark: SparkSession, tables_dir: str) -> DataFram
 
     A left-out column is null and its ``all_`` flag true; a null domain
     without the flag stands for lines without one. Lines are counted per user
-    first. Each level then has one row per user, so that its users are
-    counted exactly and its totals add up in every task before a shuffle.
+    first. These counts are brought together by user and only then repeated
+    for every level, so that a level's users are counted exactly and its
+    totals add up in every task before a shuffle.
     """
     found = lines(spark, tables_dir, columns=("log_file", "email", "action"))
     counts = (
@@ -48,8 +40,13 @@ def activity_totals_all_levels(spark: SparkSession, tables_dir: str) -> DataFram
         .agg(F.count(F.lit(1)).alias("lines"), *action_counters())
         .withColumn("domain", email_domain(F.col("email")))
     )
-    sums = ", ".join(f"sum({c}) as {c}" for c in COUNTERS)
-    return spark.sql(LEVELS.format(sums=sums), counts=counts)
+    flags = [f"all_{name}s" for name in LEVELS]
+    measures = ("lines", *COUNTERS)
+    choices = [F.struct(*[F.lit(c).alias(f) for c, f in zip(chosen, flags)]) for chosen in product((False, True), repeat=len(LEVELS))]
+    leveled = counts.repartition("email").withColumn("_level", F.explode(F.array(*choices))).select("*", "_level.*")
+    shown = [F.when(~F.col(f), F.col(name)).alias(name) for name, f in zip(LEVELS, flags)]
+    users = leveled.groupBy("email", *shown, *flags).agg(*[F.sum(m).alias(m) for m in measures])
+    return users.groupBy(*LEVELS, *flags).agg(F.count("email").alias("users"), *[F.sum(m).alias(m) for m in measures])
 
 
 def noised(totals: list[str], row: list[str], scale: float, key: str) -> Column:
