@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from actiontally import schemas
 from actiontally.functions.dates import as_date, strict_time
 from actiontally.operators.activity import activity_bits
-from actiontally.operators.counts import action_counters
-from actiontally.operators.sessions import sessions
+from actiontally.operators.sessions import MEASURES, sessions
 from actiontally.plans.inputs import lines, merged_daily
 from actiontally.settings import run_dir
 from actiontally.sources.files import read_partitioned, stored, write_partitions
@@ -32,11 +31,8 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
     timed = lines(spark, tables_dir, columns=("email", "action", "dt")).select(
         "email", "action", strict_time(F.col("dt")).alias("time")
     )
-    moments = timed.where("email is not null and time is not null").groupBy("email", "time").agg(
-        F.count(F.lit(1)).alias("lines"), *action_counters()
-    )
-    measures = ("lines", *schemas.COUNTERS)
-    return sessions(moments, "email", "time", measures, gap_minutes).select("email", "session_start", "session_end", *measures)
+    timed = timed.where("email is not null and time is not null")
+    return sessions(timed, "email", "time", gap_minutes).select("email", "session_start", "session_end", *MEASURES)
 
 
 def user_activity_calendar(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
