@@ -48,6 +48,15 @@ def test_every_spelling_goes_and_all_others_stay(spark, scratch):
     assert all(r.removed_rows == 0 for r in again.collect())
 
 
+def test_the_receipt_reads_no_addresses(spark, scratch):
+    write_log(spark, scratch, [("c1", DAY0, "gone@x.org", "READ", None)] * 2)
+    receipt = erase_user_data(spark, scratch, ["gone@x.org"], os.path.join(scratch, "out"))
+    assert "email" not in receipt._jdf.queryExecution().executedPlan().toString()
+    assert ("action_log", "c1/2025-02-03.csv", 2, 0) in rows_of(receipt)
+    for table in ("daily", "reports"):
+        assert read_partitioned(spark, f"{scratch}/out/{table}", schemas.DAILY_COUNTS if table == "daily" else schemas.WEEKLY_REPORT).isEmpty()
+
+
 def test_segments_are_close_groups(spark, sf001, scratch):
     segment = {r.email: r.segment for r in user_segments(spark, sf001).collect()}
     totals = {r.email: np.log1p(r[1:]) for r in sum_counters(merged_daily(spark, sf001).where("email is not null"), ["email"]).collect()}
