@@ -125,3 +125,21 @@ def test_line_table_scan_prunes_partitions(spark, odd, scratch):
     plan = daily.counts_from_line_table(spark, table, ["2025-02-10"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "Exchange hashpartitioning(day" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_rows_written_in_place_replace_partitions_without_another_shuffle(spark, scratch):
+    from actiontally.sources.files import write_partitions
+
+    def jobs_of_write(path, **how):
+        spark.sparkContext.setJobGroup(path, "write")
+        counts = spark.range(400).groupBy((F.col("id") % 3).alias("day"), (F.col("id") % 50).alias("user")).count()
+        write_partitions(counts, path, "day", **how)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    shuffled, placed = os.path.join(scratch, "shuffled"), os.path.join(scratch, "placed")
+    for path in (shuffled, placed):
+        write_partitions(spark.createDataFrame([(1, 7, 7), (9, 7, 7)], "day long, user long, count long"), path, "day")
+    assert jobs_of_write(placed, in_place=True) < jobs_of_write(shuffled)
+    found = bag(spark.read.parquet(placed))
+    assert len(found) == 151 and differences(found, bag(spark.read.parquet(shuffled))) == ""
