@@ -73,7 +73,8 @@ def report_diff_after_redelivery(spark: SparkSession, tables_dir: str) -> DataFr
 
     Only the last two deliveries of such files are counted. What they differ
     by, per user, is taken off the final reports of the seven dates after the
-    file's day, which gives the reports as they were before.
+    file's day, which gives the reports as they were before. Final reports
+    are summed only for these dates and for users whose lines changed.
     """
     raw, stored = read_action_log(spark, tables_dir), stored_daily(spark, tables_dir)
     newest = Window.partitionBy("log_file").orderBy(F.desc("landed_at"), F.desc("file_id"))
@@ -88,16 +89,21 @@ def report_diff_after_redelivery(spark: SparkSession, tables_dir: str) -> DataFr
     change = sum_counters(signed, ["log_file", "day", "email"], MEASURES).where(
         " or ".join(f"{c} <> 0" for c in MEASURES)
     )
-    changed = fan_out(change).select("log_file", "report_date", F.col("email").alias("_email"), *[F.col(c).alias(f"_{c}") for c in MEASURES])
-    daily = _merged(stored, raw).repartition("email")
-    reports = sum_counters(fan_out(daily), ["report_date", "email"], MEASURES).withColumnRenamed("report_date", "_date")
+    # Lines without an address belong to a user, too, who is found like any other by this name.
+    who = F.coalesce(F.concat(F.lit("="), "email"), F.lit("")).alias("who")
+    changed = fan_out(change).select("log_file", "report_date", who, "email", *[F.col(c).alias(f"_{c}") for c in MEASURES])
+    daily = _merged(stored, raw).select("day", who, *MEASURES).repartition("who")
+    of_changed = daily.join(change.select(who).distinct(), "who", "left_semi")
+    dates = fan_out(chosen.select("day").distinct()).select("report_date").distinct()
+    spread = fan_out(of_changed).join(F.broadcast(dates), "report_date", "left_semi")
+    reports = sum_counters(spread, ["report_date", "who"], MEASURES)
     # A user whose lines all went with the latest delivery has no final row.
-    beside = changed.join(reports, (F.col("report_date") == F.col("_date")) & F.col("_email").eqNullSafe(F.col("email")), "left")
+    beside = changed.join(reports, ["report_date", "who"], "left")
     new = {c: F.coalesce(F.col(c), F.lit(0)) for c in MEASURES}
     sides = beside.select(
         "log_file",
         "report_date",
-        F.col("_email").alias("email"),
+        "email",
         *[(new[c] - F.col(f"_{c}")).alias(f"old_{c}") for c in MEASURES],
         *[new[c].alias(f"new_{c}") for c in MEASURES],
     )
